@@ -38,7 +38,7 @@ def parse_double(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A ``yyyy-MM-dd`` field as a DATE, NULL unless it is a real calendar day."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_timestamp_date(text: Column) -> Column:
