@@ -72,6 +72,17 @@ def dest_bottom10_delay(spark: SparkSession, root: str) -> DataFrame:
     return bottom_k(dest_delay_stats(spark, root), "DEST", 10)
 
 
+def zero_cause_flights(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """A few flights whose carrier-caused delay is recorded as exactly zero."""
+    df = flights(spark, root)
+    return df.where(F.col("CARRIER_DELAY") == 0).select("OP_CARRIER_FL_NUM", "CARRIER_DELAY").limit(n)
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Every flight that arrived late (arrival delay above 0), all columns."""
+    return flights(spark, root).where(F.col(LABEL) > 0)
+
+
 def carrier_year_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier and UTC year: rows, cancellations and delay statistics."""
     df = flights(spark, root).withColumn("year", utc_year("FL_DATE"))
@@ -127,6 +138,7 @@ def delay_exploration(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL, one statement per job, over views named after the tables.
 _STATS = "count(ARR_DELAY) AS n, avg(CAST(ARR_DELAY AS DOUBLE)) AS mean, stddev_samp(CAST(ARR_DELAY AS DOUBLE)) AS stddev"
 
+LATE_ARRIVALS_SQL = "SELECT * FROM flights WHERE ARR_DELAY > 0"
 DISTINCT_CARRIERS_SQL = "SELECT DISTINCT OP_CARRIER FROM flights"
 CARRIER_DELAY_STATS_SQL = f"SELECT OP_CARRIER, {_STATS} FROM flights GROUP BY OP_CARRIER"
 ORIGIN_DELAY_STATS_SQL = f"SELECT ORIGIN, {_STATS} FROM flights GROUP BY ORIGIN"

@@ -8,7 +8,6 @@ the full sparse vector of every training row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.flights import CATEGORICAL_FEATURES, LABEL, NATURAL_KEY, NUMERIC_FEATURES
 from tarmac.operators import features as FT

@@ -35,13 +35,16 @@ def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_PATTERN)
 
 
-def is_data_line(line_no: Column = F.col("line_no"), line: Column = F.col("line")) -> Column:
+def is_data_line(line_no: Column | None = None, line: Column | None = None) -> Column:
     """Neither a file's first (header) line nor empty or white space only."""
+    line_no = F.col("line_no") if line_no is None else line_no
+    line = F.col("line") if line is None else line
     return (line_no != 1) & ~is_blank(line)
 
 
-def file_year(file_name: Column = F.col("file_name")) -> Column:
+def file_year(file_name: Column | None = None) -> Column:
     """The four digits after ``ontime_`` in a file name, as an int."""
+    file_name = F.col("file_name") if file_name is None else file_name
     return F.regexp_extract(file_name, FILE_YEAR_PATTERN, 1).try_cast("int")
 
 
