@@ -147,7 +147,8 @@ def one_feature_cv(df: DataFrame, x: str, y: str, fold: Column, points: Sequence
     grid = F.explode(F.array(*[
         F.struct(F.lit(float(en)).alias("elastic_net"), F.lit(float(r)).alias("reg")) for en, r in points
     ])).alias("g")
-    combos = per_fold.select(*names, *[F.sum(c).over(everything).alias(f"t_{c}") for c in names], grid)
+    with_totals = per_fold.select(*names, *[F.sum(c).over(everything).alias(f"t_{c}") for c in names])
+    combos = with_totals.select(*names, *[f"t_{c}" for c in names], grid)
     combos = combos.select(*names, *[f"t_{c}" for c in names], "g.elastic_net", "g.reg")
     train = [F.col(f"t_{c}") - F.col(c) for c in names]
     slope, intercept = _fit_from_sums(*train, F.col("reg"), F.col("elastic_net"))

@@ -154,3 +154,46 @@ def single_feature_cv(spark: SparkSession, root: str) -> DataFrame:
     train = split_frames(spark, root)["train"]
     fold = F.floor(F.lit(float(FOLDS)) * draw(train, "fold", SEED, KEYS)).cast("int")
     return M.one_feature_cv(train, "DEP_DELAY", LABEL, fold, TUNING_GRID, FOLDS)
+
+
+def _test_train_sql() -> tuple[str, str]:
+    from tarmac.plans.sampling import TRAIN_TEST_SPLIT_SQL
+    return (f"SELECT * FROM ({TRAIN_TEST_SPLIT_SQL}) WHERE split = 'test'",
+            f"SELECT * FROM ({TRAIN_TEST_SPLIT_SQL}) WHERE split = 'train'")
+
+
+def _fold_sql() -> str:
+    from tarmac.plans.sampling import _u
+    return f"CAST(floor({FOLDS} * {_u('fold', SEED)}) AS INTEGER)"
+
+
+_TEST, _TRAINING = _test_train_sql()
+BASELINE_RMSE_SQL = (
+    f"SELECT count(*) AS n, sqrt(avg(power(CAST(DEP_DELAY AS DOUBLE) - CAST(ARR_DELAY AS DOUBLE), 2))) AS rmse "
+    f"FROM ({_TEST}) WHERE DEP_DELAY IS NOT NULL AND ARR_DELAY IS NOT NULL")
+_SUMS = ("count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy")
+_XY = f"SELECT CAST(DEP_DELAY AS DOUBLE) AS x, CAST(ARR_DELAY AS DOUBLE) AS y, {_fold_sql()} AS fold FROM ({_TRAINING}) " \
+      "WHERE DEP_DELAY IS NOT NULL AND ARR_DELAY IS NOT NULL"
+
+
+def _fit_sql(n: str, sx: str, sy: str, sxx: str, syy: str, sxy: str, reg: str, en: str) -> tuple[str, str]:
+    mx, my = f"({sx} / {n})", f"({sy} / {n})"
+    sdx = f"sqrt({sxx} / {n} - {mx} * {mx})"
+    sdy = f"sqrt({syy} / {n} - {my} * {my})"
+    r = f"(({sxy} / {n} - {mx} * {my}) / ({sdx} * {sdy}))"
+    slope = (f"(({sdy} / {sdx}) * sign({r}) * greatest(abs({r}) - {reg} * {en} / {sdy}, 0) "
+             f"/ (1 + {reg} * (1 - {en}) / {sdy}))")
+    return slope, f"({my} - {slope} * {mx})"
+
+
+_S, _I = _fit_sql("n", "sx", "sy", "sxx", "syy", "sxy", str(MODEL_REG), str(MODEL_ELASTIC_NET))
+SINGLE_FEATURE_REGRESSION_SQL = f"SELECT n, {_S} AS slope, {_I} AS intercept FROM (SELECT {_SUMS} FROM ({_XY}))"
+_TS, _TI = _fit_sql("(tn - n)", "(tsx - sx)", "(tsy - sy)", "(tsxx - sxx)", "(tsyy - syy)", "(tsxy - sxy)", "reg", "en")
+SINGLE_FEATURE_CV_SQL = (
+    f"WITH f AS (SELECT fold, {_SUMS} FROM ({_XY}) GROUP BY fold), "
+    "t AS (SELECT *, sum(n) OVER () AS tn, sum(sx) OVER () AS tsx, sum(sy) OVER () AS tsy, "
+    "sum(sxx) OVER () AS tsxx, sum(syy) OVER () AS tsyy, sum(sxy) OVER () AS tsxy FROM f), "
+    "g AS (SELECT CAST(en AS DOUBLE) AS en, CAST(reg AS DOUBLE) AS reg FROM (VALUES " + ", ".join(f"({en}, {reg})" for en, reg in TUNING_GRID) + ") v(en, reg)), "
+    f"p AS (SELECT en, reg, t.*, {_TS} AS b, {_TI} AS a FROM t, g) "
+    "SELECT en AS elastic_net, reg, sum(sqrt(greatest(syy - 2 * a * sy - 2 * b * sxy + a * a * n + 2 * a * b * sx "
+    f"+ b * b * sxx, 0) / n)) / {FOLDS} AS rmse FROM p GROUP BY en, reg")

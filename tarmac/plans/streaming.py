@@ -91,3 +91,25 @@ def streaming_quality_counts(spark: SparkSession, root: str, out: str | None = N
                   f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/result")
 
+
+
+def _streaming_sql() -> dict[str, str]:
+    from tarmac.plans.delays import CARRIER_DELAY_STATS_SQL, DAILY_CARRIER_DELAY_SQL
+    from tarmac.plans.delivery import YEARLY_CSV_LOAD_SQL
+    from tarmac.plans.quality import QUALITY_RULE_REPORT_SQL
+    from tarmac.plans.revisions import FLIGHTS_REVISION_UPSERT_SQL
+    return {
+        "line": YEARLY_CSV_LOAD_SQL,
+        "revision": FLIGHTS_REVISION_UPSERT_SQL,
+        "carrier": CARRIER_DELAY_STATS_SQL,
+        "daily": DAILY_CARRIER_DELAY_SQL,
+        "quality": f"SELECT rule, checked, observed FROM ({QUALITY_RULE_REPORT_SQL})",
+    }
+
+
+# Once every row has arrived, each stream equals its batch job.
+STREAMING_LINE_LOAD_SQL = _streaming_sql()["line"]
+STREAMING_REVISION_UPSERT_SQL = _streaming_sql()["revision"]
+STREAMING_CARRIER_DELAY_SQL = _streaming_sql()["carrier"]
+STREAMING_DAILY_CARRIER_DELAY_SQL = _streaming_sql()["daily"]
+STREAMING_QUALITY_COUNTS_SQL = _streaming_sql()["quality"]
