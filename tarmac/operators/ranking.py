@@ -4,7 +4,8 @@ A window with an ORDER BY and no PARTITION BY moves every row into a single
 partition.  ``rank_rows`` instead range-partitions on the sort order, sorts
 each partition, and adds to each row's position in its partition the number of
 rows in all earlier partitions.  The per-partition counts are one row per
-partition, so only they are broadcast.  Ranks are consecutive integers from 1;
+partition, so only they are broadcast.  The positioned rows are checkpointed
+once, so the counts and the rows agree.  Ranks are consecutive integers from 1;
 the order must be total (end it with a key) for the ranks to be reproducible.
 """
 
@@ -33,6 +34,10 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     )
     # Position inside the partition: the low 33 bits of the monotonic id.
     spread = spread.withColumn("_inpart", F.col("_mono") - (F.col("_part").cast("bigint") * F.lit(1 << 33)))
+    # Both uses below must see the same partition ids, so they are written once
+    # to the checkpoint directory instead of being recomputed (adaptive
+    # execution may coalesce partitions differently in each evaluation).
+    spread = spread.checkpoint(eager=True)
     counts = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_part",
