@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
@@ -62,10 +62,29 @@ def rmse(label: Column, prediction: Column) -> Column:
     return F.sqrt(F.avg(err * err))
 
 
+class RmseEvaluator(Evaluator):
+    """Root mean squared error of scored rows, NaN when no row could be scored.
+
+    A fold whose rows all carry categories unseen in the other folds scores no
+    row; it then has no error rather than failing the whole search.
+    """
+
+    def __init__(self, label: str, prediction: str = "prediction"):
+        super().__init__()
+        self.label, self.prediction = label, prediction
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        row = dataset.agg(rmse(F.col(self.label).cast("double"), F.col(self.prediction)).alias("r")).collect()[0]
+        return float("nan") if row["r"] is None else float(row["r"])
+
+    def isLargerBetter(self) -> bool:
+        return False
+
+
 def cross_validate(pipeline: Pipeline, grid: list[dict], df: DataFrame, label: str, fold_col: str,
                    folds: int, parallelism: int = 4):
     """Cross-validation over given folds; the best point is refitted on all rows."""
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
+    evaluator = RmseEvaluator(label)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol=fold_col, parallelism=parallelism)
     return cv.fit(df)

@@ -111,11 +111,11 @@ def daily_carrier_delay(spark: SparkSession, root: str) -> DataFrame:
     return daily_summary(flights(spark, root))
 
 
-def delay_exploration(spark: SparkSession, root: str) -> DataFrame:
-    """Carrier, late-flight carrier, origin and destination rankings in one result.
+def exploration_stats(df: DataFrame) -> DataFrame:
+    """Delay statistics per (dimension, key) for the four rankings, from one scan.
 
-    One scan: each row is expanded into its (dimension, key) cells, the late
-    cell only for a late arrival, and one aggregation computes all groups.
+    Each row is expanded into its (dimension, key) cells, the late cell only
+    for a late arrival, and one aggregation computes all groups.
     """
     late = F.col(LABEL) > 0
     cells = F.array(
@@ -126,13 +126,16 @@ def delay_exploration(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("dest").alias("dimension"), F.col("DEST").alias("key"), F.lit(True).alias("keep")),
     )
     expanded = (
-        flights(spark, root)
-        .select(F.col(LABEL), F.explode(cells).alias("c"))
+        df.select(F.col(LABEL), F.explode(cells).alias("c"))
         .where(F.col("c.keep"))
         .select(F.col("c.dimension").alias("dimension"), F.col("c.key").alias("key"), LABEL)
     )
-    stats = expanded.groupBy("dimension", "key").agg(*stats_aggregates(F.col(LABEL)))
-    return rank_groups(stats, "key", within=["dimension"])
+    return expanded.groupBy("dimension", "key").agg(*stats_aggregates(F.col(LABEL)))
+
+
+def delay_exploration(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier, late-flight carrier, origin and destination rankings in one result."""
+    return rank_groups(exploration_stats(flights(spark, root)), "key", within=["dimension"])
 
 
 # Reference SQL, one statement per job, over views named after the tables.
