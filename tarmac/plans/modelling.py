@@ -36,9 +36,19 @@ from tarmac.sources.tables import read_table
 KEYS = NATURAL_KEY
 
 
+def _table_version(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a table's files, so a changed table gets new models."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(hpath).getModificationTime()}"
+
+
 def model_home(spark: SparkSession, root: str) -> str:
-    """Where models and run logs of the tables under ``root`` are kept."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    """Where the models and run log of the flights table under ``root`` are kept."""
+    flights = f"{root.rstrip('/')}/flights.parquet"
+    tag = hashlib.sha1(f"{flights}|{_table_version(spark, flights)}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tarmac/models/{tag}"
 
 
@@ -117,8 +127,15 @@ def baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
                     M.rmse(F.col(LABEL).cast("double"), F.col("DEP_DELAY").cast("double")).alias("rmse"))
 
 
-def tune(spark: SparkSession, root: str):
-    """Cross-validate the grid on toy with keyed folds; the best point is refitted and saved."""
+TUNING_SCHEMA = "elastic_net double, reg double, rmse double, best boolean"
+
+
+def tune(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validate the grid on toy with keyed folds; save the report and the refitted best.
+
+    Every grid point and fold refits the whole pipeline, feature stages
+    included; up to four fits run at once.
+    """
     toy = split_frames(spark, root)["toy"]
     toy = toy.withColumn("fold", F.floor(F.lit(float(FOLDS)) * draw(toy, "fold", SEED, KEYS)).cast("int")).persist()
     try:
@@ -126,23 +143,33 @@ def tune(spark: SparkSession, root: str):
         cv = M.cross_validate(est, M.param_grid(est, TUNING_GRID), toy, LABEL, "fold", FOLDS)
     finally:
         toy.unpersist()
-    cv.bestModel.write().overwrite().save(f"{model_home(spark, root)}/tuned_model")
-    return cv
+    home = model_home(spark, root)
+    cv.bestModel.write().overwrite().save(f"{home}/tuned_model")
+    report = spark.createDataFrame(M.tuning_report(cv, TUNING_GRID), TUNING_SCHEMA)
+    report.coalesce(1).write.mode("overwrite").parquet(f"{home}/tuning_report")
+    return spark.read.parquet(f"{home}/tuning_report")
 
 
 def delay_model_tuning(spark: SparkSession, root: str) -> DataFrame:
-    cv = tune(spark, root)
-    return spark.createDataFrame(M.tuning_report(cv, TUNING_GRID),
-                                 "elastic_net double, reg double, rmse double, best boolean")
+    """Mean cross-validated error per grid point; the best one is refitted and kept."""
+    return tune(spark, root)
+
+
+def tuned_model(spark: SparkSession, root: str) -> tuple[PipelineModel, tuple]:
+    """The kept refit of the best grid point and its report row; tunes first if none is kept."""
+    home = model_home(spark, root)
+    if not (path_exists(spark, f"{home}/tuned_model/metadata") and path_exists(spark, f"{home}/tuning_report")):
+        tune(spark, root)
+    best = spark.read.parquet(f"{home}/tuning_report").where(F.col("best")).collect()[0]
+    return PipelineModel.load(f"{home}/tuned_model"), (best["elastic_net"], best["reg"])
 
 
 def tuned_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """The refitted best grid point scored on test."""
-    cv = tune(spark, root)
-    best = [r for r in M.tuning_report(cv, TUNING_GRID) if r[3]][0]
+    model, (en, reg) = tuned_model(spark, root)
     test = split_frames(spark, root)["test"]
-    summary = M.squared_error_summary(cv.bestModel.transform(test), LABEL)
-    return summary.select(F.lit(best[0]).alias("elastic_net"), F.lit(best[1]).alias("reg"), "n_scored", "rmse")
+    summary = M.squared_error_summary(model.transform(test), LABEL)
+    return summary.select(F.lit(en).alias("elastic_net"), F.lit(reg).alias("reg"), "n_scored", "rmse")
 
 
 def single_feature_regression(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the session's default parallelism.
+
+    A table stored as a few large unsplittable pieces (one Parquet row group,
+    one compressed file) is read by a few tasks while the other cores idle.
+    Such a scan is spread round-robin; a scan that already has enough
+    partitions, as any large table has, is returned unchanged, with no shuffle.
+    Filters and projections are still pushed below the spread into the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    return balanced(spark.read.parquet(table_path(root, name)))
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
