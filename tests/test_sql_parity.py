@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import delays, delivery, features, modelling, profile, quality, revisions, sampling, streaming
+from tarmac.plans import (
+    delays,
+    delivery,
+    features,
+    modelling,
+    operations,
+    profile,
+    quality,
+    revisions,
+    sampling,
+    streaming,
+)
 
 from .helpers import assert_same, duck
 
-MODULES = [delays, delivery, features, modelling, profile, quality, revisions, sampling, streaming]
+MODULES = [delays, delivery, features, modelling, operations, profile, quality, revisions, sampling, streaming]
 JOBS = sorted(
     ((m, name[: -len("_SQL")].lower())
      for m in MODULES
