@@ -72,8 +72,14 @@ def distinct_values(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     return df.select(*_cols(cols)).distinct()
 
 
-def pair_density(df: DataFrame, widths: Mapping[str, float], label: str, label_width: float) -> DataFrame:
-    """Two-dimensional histograms of each feature against ``label``.
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """A few rows for inspection; with ``order_by``, the first n in that order (a distributed top-n)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
+def pair_density(df: DataFrame, widths: Mapping[str, float], label: str, label_width: float,
+                 by: Sequence[str] = ()) -> DataFrame:
+    """Two-dimensional histograms of each feature against ``label`` (per group of ``by``).
 
     Every row contributes one (feature, x_bin, y_bin) cell per feature whose
     value and label are both present; one scan and one aggregation for all.
@@ -89,10 +95,10 @@ def pair_density(df: DataFrame, widths: Mapping[str, float], label: str, label_w
     ])
     exploded = (
         df.where(y.isNotNull())
-        .select(F.floor(y / F.lit(float(label_width))).alias("y_bin"), F.explode(cells).alias("c"))
+        .select(*by, F.floor(y / F.lit(float(label_width))).alias("y_bin"), F.explode(cells).alias("c"))
         .where(F.col("c.present"))
     )
-    return exploded.groupBy(F.col("c.feature").alias("feature"), F.col("c.x_bin").alias("x_bin"), "y_bin").agg(
+    return exploded.groupBy(*by, F.col("c.feature").alias("feature"), F.col("c.x_bin").alias("x_bin"), "y_bin").agg(
         F.count(F.lit(1)).alias("n")
     )
 

@@ -49,6 +49,11 @@ def multi_sample(df: DataFrame, cols: Sequence[str], seeds: Sequence[int], fract
     return df.select(*cols, F.explode(hits).alias("h")).select(F.col("h.seed").alias("seed"), *cols)
 
 
+def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Remove columns, for example those unknown at prediction time."""
+    return df.drop(*cols)
+
+
 def cohort(df: DataFrame, drop: Sequence[str], keep_where: Column, add: Mapping[str, Column] | None = None) -> DataFrame:
     """Drop columns, add derived ones, keep rows where ``keep_where`` is true (NULL is not)."""
     out = df
@@ -64,6 +69,11 @@ def keyed_split(df: DataFrame, train_fraction: float, seed: int, keys: Sequence[
     return df.withColumn(col, F.when(u < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test")))
 
 
+def random_split(df: DataFrame, weights: Sequence[float], seed: int) -> list[DataFrame]:
+    """Spark's seeded random split; which rows land where depends on the partitioning."""
+    return df.randomSplit(list(weights), seed)
+
+
 def split_sizes(frames: Mapping[str, DataFrame], col: str = "split") -> DataFrame:
     """Row counts of named frames; a frame with no rows reports 0.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.flights import FLIGHT_COLUMNS, LEAKAGE_COLUMNS
 from tarmac.functions.dates import utc_year
 from tarmac.operators import profile as P
-from tarmac.operators.sampling import cohort
+from tarmac.operators.explore import preview
+from tarmac.operators.sampling import cohort, drop_columns
 from tarmac.sources.tables import read_table
 
 
@@ -85,7 +86,12 @@ def rows_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """A few raw rows for inspection; which rows is unspecified."""
-    return flights(spark, root).limit(n)
+    return preview(flights(spark, root), n)
+
+
+def drop_leakage(df: DataFrame) -> DataFrame:
+    """Flights without the columns only known after take-off."""
+    return drop_columns(df, LEAKAGE_COLUMNS)
 
 
 _COHORT_WHERE = ("CANCELLED = 0 AND DIVERTED = 0 AND CRS_ARR_TIME IS NOT NULL "

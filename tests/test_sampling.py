@@ -53,3 +53,24 @@ def test_pair_samples_equal_separate_samples(spark, small):
             "TAXI_OUT", "DEP_DELAY", "CRS_ELAPSED_TIME", "DISTANCE", "ARR_DELAY")
         mine = together.where(F.col("seed") == seed).drop("seed")
         assert mine.exceptAll(one).count() == 0 and one.exceptAll(mine).count() == 0
+
+
+def test_random_split_is_disjoint_and_exhaustive(spark, small):
+    df = spark.read.parquet(f"{small}/flights.parquet").withColumn("id", F.monotonically_increasing_id()).cache()
+    a, b = S.random_split(df, [0.8, 0.2], 42)
+    ids_a = {r["id"] for r in a.select("id").collect()}
+    ids_b = {r["id"] for r in b.select("id").collect()}
+    assert not ids_a & ids_b
+    assert ids_a | ids_b == {r["id"] for r in df.select("id").collect()}
+    df.unpersist()
+
+
+def test_pair_density_per_seed_sums_to_the_samples(spark, small):
+    from tarmac.flights import DENSITY_WIDTHS
+    from tarmac.operators.explore import pair_density
+    samples = sampling.pair_samples(spark, small)
+    per_seed = pair_density(samples, DENSITY_WIDTHS, "ARR_DELAY", 10.0, by=["seed"])
+    got = {(r["seed"], r["feature"]): r["n"] for r in per_seed.groupBy("seed", "feature").agg(F.sum("n").alias("n")).collect()}
+    for (seed, feature), n in got.items():
+        want = samples.where((F.col("seed") == seed) & F.col(feature).isNotNull() & F.col("ARR_DELAY").isNotNull()).count()
+        assert n == want
