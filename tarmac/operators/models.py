@@ -12,6 +12,7 @@ from per-fold sums, so a grid over any number of folds costs one scan.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +24,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+class SharedFeaturePipeline(Pipeline):
+    """A pipeline that fits its feature stages once per training set during a grid search.
+
+    When every parameter map of ``fitMultiple`` sets only parameters of the
+    last stage, the feature stages are fitted once on the given training set
+    (one cross-validation fold), its transformed rows are persisted, and only
+    the last stage is fitted per grid point.  Nothing leaks between folds: each
+    training fold still gets its own feature fit.  Otherwise it behaves as a
+    plain ``Pipeline``.
+    """
+
+    def fitMultiple(self, dataset, paramMaps):
+        stages = self.getStages()
+        last = stages[-1]
+        if len(stages) < 2 or any(p not in last.params for pm in paramMaps for p in pm):
+            return super().fitMultiple(dataset, paramMaps)
+        features = Pipeline(stages=stages[:-1]).fit(dataset)
+        prepared = features.transform(dataset).persist()
+        return _SharedFitIterator(features, last, prepared, list(paramMaps))
+
+
+class _SharedFitIterator:
+    """Thread-safe iterator of (index, model), as grid searches consume fits from several threads."""
+
+    def __init__(self, features: PipelineModel, last, prepared: DataFrame, param_maps: list):
+        self.features, self.last, self.prepared, self.param_maps = features, last, prepared, param_maps
+        self.lock = threading.Lock()
+        self.next_index = 0
+        self.finished = 0
+
+    def __iter__(self):
+        return self
+
+    def __next__(self):
+        with self.lock:
+            index = self.next_index
+            if index >= len(self.param_maps):
+                raise StopIteration
+            self.next_index += 1
+        try:
+            fitted = self.last.fit(self.prepared, self.param_maps[index])
+        finally:
+            with self.lock:
+                self.finished += 1
+                if self.finished == len(self.param_maps):
+                    self.prepared.unpersist()
+        return index, PipelineModel(self.features.stages + [fitted])
+
+
 def delay_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str,
                    max_iter: int, reg: float, elastic_net: float) -> Pipeline:
     """Index and one-hot the categories, assemble and scale the numerics, then regress."""
@@ -38,7 +88,7 @@ def delay_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: st
         LinearRegression(featuresCol="features_vector", labelCol=label, predictionCol="prediction",
                          maxIter=max_iter, regParam=reg, elasticNetParam=elastic_net, solver="auto"),
     ]
-    return Pipeline(stages=stages)
+    return SharedFeaturePipeline(stages=stages)
 
 
 def regression_stage(pipeline: Pipeline) -> LinearRegression:

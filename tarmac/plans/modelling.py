@@ -31,7 +31,7 @@ from tarmac.operators.sampling import draw
 from tarmac.plans.profile import takeoff_cohort_of
 from tarmac.plans.sampling import split_frames
 from tarmac.session import checkpoint_root, path_exists, work_dir
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, right_sized
 
 KEYS = NATURAL_KEY
 
@@ -64,14 +64,15 @@ def params_text(max_iter: int = MODEL_MAX_ITER, reg: float = MODEL_REG, elastic_
 def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on toy, save the pipeline model, append the run to the log; returns model and run row."""
     frames = split_frames(spark, root)
-    toy = frames["toy"].persist()
+    cached = frames["toy"].persist()
+    toy = right_sized(cached)
     try:
         model = pipeline().fit(toy)
         home = model_home(spark, root)
         model.write().overwrite().save(f"{home}/delay_model")
         n_train = model.transform(toy).count()
     finally:
-        toy.unpersist()
+        cached.unpersist()
     test = frames["test"]
     scored = model.transform(test)
     summary = M.squared_error_summary(scored, LABEL)
@@ -137,12 +138,13 @@ def tune(spark: SparkSession, root: str) -> DataFrame:
     included; up to four fits run at once.
     """
     toy = split_frames(spark, root)["toy"]
-    toy = toy.withColumn("fold", F.floor(F.lit(float(FOLDS)) * draw(toy, "fold", SEED, KEYS)).cast("int")).persist()
+    cached = toy.withColumn("fold", F.floor(F.lit(float(FOLDS)) * draw(toy, "fold", SEED, KEYS)).cast("int")).persist()
+    toy = right_sized(cached)
     try:
         est = pipeline()
         cv = M.cross_validate(est, M.param_grid(est, TUNING_GRID), toy, LABEL, "fold", FOLDS)
     finally:
-        toy.unpersist()
+        cached.unpersist()
     home = model_home(spark, root)
     cv.bestModel.write().overwrite().save(f"{home}/tuned_model")
     report = spark.createDataFrame(M.tuning_report(cv, TUNING_GRID), TUNING_SCHEMA)

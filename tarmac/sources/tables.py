@@ -25,6 +25,24 @@ def balanced(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+ROWS_PER_PARTITION = 1_000_000
+
+
+def right_sized(cached: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """A persisted frame with its partitions merged down to about ``rows_per_partition`` rows each.
+
+    Iterative fits run one job per iteration, and each job pays a fixed cost
+    per partition; a small training set spread over many partitions spends
+    its time on that cost.  The rows are counted once (which fills the cache)
+    and partitions are merged without a shuffle.  A large input keeps its
+    partitions, as it already has at least that many rows per partition.
+    The caller persists ``cached`` first and unpersists it when done.
+    """
+    rows = cached.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    return cached.coalesce(wanted) if wanted < cached.rdd.getNumPartitions() else cached
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``; filters and projections reach the scan."""
     return balanced(spark.read.parquet(table_path(root, name)))
