@@ -188,8 +188,8 @@ def _parse_sql(i: int, name: str, dtype) -> tuple[str, str]:
     elif isinstance(dtype, T.FloatType):
         parsed = f"CASE WHEN regexp_matches({f}, '{FLOAT_PATTERN}') THEN TRY_CAST({f} AS FLOAT) END"
     else:
-        parsed = (f"CAST(CASE WHEN regexp_matches({f}, '{DATE_PATTERN}') THEN TRY_CAST({f} AS DATE) END "
-                  "AS TIMESTAMPTZ)")
+        parsed = (f"timezone('UTC', CAST(CASE WHEN regexp_matches({f}, '{DATE_PATTERN}') "
+                  f"THEN TRY_CAST({f} AS DATE) END AS TIMESTAMP))")
     return f"{parsed} AS {name}", f"({f} = '' OR {parsed} IS NOT NULL)"
 
 

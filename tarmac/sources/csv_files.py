@@ -1,7 +1,8 @@
 """Typed reads of yearly CSV files with a declared schema.
 
 ``read_csv`` binds the schema by position and skips each file's header, with
-Spark's permissive parsing (an unparsable field becomes NULL).  ``read_years``
+Spark's permissive parsing (an unparsable field becomes NULL); dates are read
+as midnight UTC whatever the session time zone.  ``read_years``
 lists only the requested years' files, so other years are never opened.
 ``stream_csv_folder`` loads a folder incrementally: the streaming file source
 records which files it has processed in its checkpoint and the file sink
@@ -21,8 +22,8 @@ from tarmac.sources.lines import with_year
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
              header: bool = True) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.csv(paths, schema=schema, header=header, mode="PERMISSIVE",
-                          timestampFormat="yyyy-MM-dd")
+    return (spark.read.option("timeZone", "UTC")
+            .csv(paths, schema=schema, header=header, mode="PERMISSIVE", timestampFormat="yyyy-MM-dd"))
 
 
 def year_paths(root: str, years: Iterable[int], pattern: str = "{year}.csv") -> list[str]:
@@ -47,7 +48,7 @@ def stream_csv_folder(spark: SparkSession, folder: str, schema: T.StructType, ta
                       checkpoint: str, partition_by: Sequence[str] = ("year",)) -> None:
     """Load every CSV file of ``folder`` not yet loaded into the Parquet ``table``."""
     stream = with_year(spark.readStream.schema(schema).option("header", "true")
-                       .option("timestampFormat", "yyyy-MM-dd").csv(folder))
+                       .option("timestampFormat", "yyyy-MM-dd").option("timeZone", "UTC").csv(folder))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .partitionBy(*partition_by).trigger(availableNow=True).start(table))
     query.awaitTermination()
