@@ -17,6 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
               partitions: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_col``: 1 for the first row in ``order``, consecutive integers.
@@ -25,7 +30,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     """
     within = list(within)
     full_order = [F.col(c).asc() for c in within] + list(order)
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or _shuffle_partitions(df)
     spread = (
         df.repartitionByRange(max(1, n_parts), *full_order)
         .sortWithinPartitions(*full_order)
