@@ -3,7 +3,8 @@
 The table is partitioned (by year for flights).  Applying a batch of revisions:
 
 1. Winners: for every key in the batch, the latest revision among the batch
-   and the revisions applied before (kept in an append-only log).  An older
+   and the revisions applied before (kept in an append-only log, partitioned
+   like the table, of which only the batch's partitions are read).  An older
    revision arriving after a newer one therefore never replaces it.
 2. Only the partitions holding those keys are rewritten: their current rows
    minus the revised keys plus the winners go to a staging folder, which then
@@ -36,15 +37,17 @@ def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, rev
                     partition_of) -> None:
     """Merge ``revisions`` into ``table``; ``partition_of(df)`` gives the partition column."""
     key = list(key)
-    incoming = revisions.withColumn(partition_col, partition_of(revisions))
+    incoming = revisions.withColumn(partition_col, partition_of(revisions)).persist()
+    # The partitions a batch can touch: a key never changes partition.
+    touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
     if path_exists(spark, log):
-        applied = spark.read.parquet(log).join(incoming.select(*key).distinct(), key, "left_semi")
+        applied = (spark.read.parquet(log).where(F.col(partition_col).isin(touched))
+                   .join(incoming.select(*key).distinct(), key, "left_semi"))
         pool = applied.unionByName(incoming)
     else:
         pool = incoming
-    # Cut the lineage once: the winners are read twice below.
+    # Cut the lineage once: the winners are read by the merge and the write.
     winners = latest(pool, key, cols=[*cols, partition_col]).checkpoint(eager=True)
-    touched = [r[0] for r in winners.select(partition_col).distinct().collect()]
     if touched:
         current = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
         merged = merge(current, winners, key, [*cols, partition_col])
@@ -52,4 +55,5 @@ def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, rev
         merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
         (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(table))
-    incoming.write.mode("append").parquet(log)
+    incoming.write.mode("append").partitionBy(partition_col).parquet(log)
+    incoming.unpersist()
