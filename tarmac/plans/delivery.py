@@ -18,6 +18,7 @@ from tarmac.functions.dates import utc_year
 from tarmac.functions.parse import parse_timestamp_date
 from tarmac.session import work_dir
 from tarmac.sources.lines import (
+    LINE_SCHEMA,
     classify_lines,
     fields_of,
     file_year,
@@ -54,7 +55,7 @@ def load_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
     each batch once, so a run that stops midway resumes where it left off and
     no line is loaded twice.  Output is partitioned by year.
     """
-    stream = stream_table(spark, source, max_files_per_trigger)
+    stream = stream_table(spark, source, max_files_per_trigger, schema=LINE_SCHEMA)
     if years is not None:
         stream = stream.where(year_filter(years))
     typed = parse_lines(stream, FLIGHT_SCHEMA)

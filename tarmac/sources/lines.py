@@ -26,6 +26,14 @@ from pyspark.sql import types as T
 from tarmac.functions.dates import utc_year
 from tarmac.functions.parse import field_is_valid, parse_date, parse_field
 
+# One row per physical line of a delivered file.
+LINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+
 BOM = "\ufeff"
 BLANK_PATTERN = r"^\s*$"
 FILE_YEAR_PATTERN = r"ontime_([0-9]{4})"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tarmac.session import is_directory
 
@@ -48,13 +49,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return balanced(spark.read.parquet(table_path(root, name)))
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table read as a stream of its files, with the stored schema.
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
+    """A Parquet table read as a stream of its files, with the given or the stored schema.
 
     A folder is watched for new files; a single file is read through a glob
     filter on its folder, since the file source needs a directory.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
