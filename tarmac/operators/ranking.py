@@ -17,11 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
-
-
 def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
               partitions: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_col``: 1 for the first row in ``order``, consecutive integers.
@@ -30,9 +25,12 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     """
     within = list(within)
     full_order = [F.col(c).asc() for c in within] + list(order)
-    n_parts = partitions or _shuffle_partitions(df)
+    # Without an explicit count, adaptive execution sizes the range shuffle;
+    # merged partitions are contiguous ranges, so the order is kept.
+    ranged = df.repartitionByRange(max(1, partitions), *full_order) if partitions else \
+        df.repartitionByRange(*full_order)
     spread = (
-        df.repartitionByRange(max(1, n_parts), *full_order)
+        ranged
         .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())

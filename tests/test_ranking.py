@@ -37,3 +37,12 @@ def test_rank_within_groups(spark):
 def test_first_k_on_fewer_rows_than_k(spark):
     df = _data(spark, 3, 1)
     assert first_k(df, [F.col("key").asc()], 10).count() == 3
+
+
+def test_default_range_partitioning_matches_row_number(spark):
+    df = _data(spark, 1200, 2)
+    order = [F.col("v").desc_nulls_last(), F.col("key").asc()]
+    got = {r["key"]: r["rank"] for r in rank_rows(df, order, within=["g"]).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {r["key"]: r["r"] for r in df.withColumn("r", F.row_number().over(w)).collect()}
+    assert got == want
