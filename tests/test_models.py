@@ -90,3 +90,45 @@ def test_coefficients_name_every_slot(spark, small):
     assert coef[0]["term"] == "intercept" and coef[0]["position"] is None
     assert [r["position"] for r in coef[1:]] == list(range(len(coef) - 1))
     assert coef[-1]["term"] == "DISTANCE"
+
+
+def _planted(spark, n=600):
+    """Rows made up for the test: delay = 3 + 2 * departure delay + a carrier effect, tiny noise."""
+    import random
+    rnd = random.Random(11)
+    effect = {"AA": 0.0, "BB": 5.0, "CC": -4.0}
+    rows = []
+    for i in range(n):
+        carrier = rnd.choice(sorted(effect))
+        dep = float(rnd.randint(-10, 60))
+        rows.append((carrier, 100 + i % 7, f"O{i % 5}", f"D{i % 4}", float(10 + i % 9), dep, float(90 + i % 13),
+                     float(500 + i % 17), float(3 + 2 * dep + effect[carrier] + rnd.uniform(-0.5, 0.5)), (i // 5) % 5))
+    schema = ("OP_CARRIER string, OP_CARRIER_FL_NUM int, ORIGIN string, DEST string, TAXI_OUT double, "
+              "DEP_DELAY double, CRS_ELAPSED_TIME double, DISTANCE double, ARR_DELAY double, fold int")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_planted_coefficients_are_recovered(spark):
+    df = _planted(spark)
+    closed = M.one_feature_fit(df.where(F.col("OP_CARRIER") == "AA"), "DEP_DELAY", "ARR_DELAY", 0.0, 0.0).collect()[0]
+    assert closed["slope"] == pytest.approx(2.0, abs=0.01) and closed["intercept"] == pytest.approx(3.0, abs=0.2)
+    model = modelling.pipeline(max_iter=200, reg=0.0, elastic_net=0.0).fit(df)
+    scored = model.transform(df)
+    err = scored.agg(M.rmse(F.col("ARR_DELAY"), F.col("prediction")).alias("r")).collect()[0]["r"]
+    assert err < 0.5
+    terms = {t: c for t, _, c in M.coefficients(model, modelling.CATEGORICAL_FEATURES, modelling.NUMERIC_FEATURES)}
+    dep_std = df.agg(F.stddev_samp("DEP_DELAY")).collect()[0][0]
+    assert terms["DEP_DELAY"] / dep_std == pytest.approx(2.0, abs=0.02)
+
+
+def test_shared_feature_fits_equal_a_plain_pipeline(spark):
+    from pyspark.ml import Pipeline
+    df = _planted(spark).persist()
+    shared = modelling.pipeline()
+    plain = Pipeline(stages=shared.getStages())
+    grid = M.param_grid(shared, modelling.TUNING_GRID)
+    a = M.cross_validate(shared, grid, df, "ARR_DELAY", "fold", 5)
+    b = M.cross_validate(plain, grid, df, "ARR_DELAY", "fold", 5)
+    assert all(m == m for m in a.avgMetrics)
+    assert a.avgMetrics == pytest.approx(b.avgMetrics, rel=1e-9)
+    df.unpersist()
