@@ -67,3 +67,21 @@ def test_registered_streams_equal_batch_jobs(spark, small):
     _same(streaming.streaming_revision_upsert(spark, small),
           spark.read.parquet(f"{small}/flights.parquet").limit(0).select(*FLIGHT_COLUMNS).unionByName(
               __import__("tarmac.plans.revisions", fromlist=["x"]).merged_flights(spark, small)))
+
+
+def test_revision_stream_in_several_batches_with_restarts(spark, small, scratch):
+    from tarmac.plans import revisions as RV
+    base, src = f"{scratch}/table", f"{scratch}/revs"
+    RV.managed_flights(spark, small, base)
+    revs = spark.read.parquet(f"{small}/flight_revisions.parquet")
+    top = revs.agg(F.max("revision_id")).collect()[0][0] + 1
+    low = revs.agg(F.min("revision_id")).collect()[0][0]
+    cut = revs.withColumn("b", ((F.col("revision_id") - low) * 3 / (top - low)).cast("int"))
+    for b in range(3):
+        cut.where(F.col("b") == b).drop("b").coalesce(1).write.mode("append").parquet(src)
+        # A new query on the same checkpoint each time, as after a stop.
+        stream = stream_table(spark, src, max_files_per_trigger=1)
+        writer = stream.writeStream.foreachBatch(foreach_batch(lambda d, _: RV.apply_flight_revisions(spark, base, d)))
+        run_available(writer, f"{scratch}/ckpt")
+    merged = spark.read.parquet(f"{base}/flights").select(*FLIGHT_COLUMNS)
+    _same(merged, RV.merged_flights(spark, small))
