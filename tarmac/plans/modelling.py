@@ -61,6 +61,17 @@ def params_text(max_iter: int = MODEL_MAX_ITER, reg: float = MODEL_REG, elastic_
             "loss=squaredError, fitIntercept=true")
 
 
+def usable_rows():
+    """Rows the fitted pipeline keeps: every category present, every numeric present and not NaN."""
+    cond = F.lit(True)
+    for c in CATEGORICAL_FEATURES:
+        cond = cond & F.col(c).isNotNull()
+    for c in NUMERIC_FEATURES:
+        x = F.col(c).cast("double")
+        cond = cond & x.isNotNull() & ~F.isnan(x)
+    return cond
+
+
 def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on toy, save the pipeline model, append the run to the log; returns model and run row."""
     frames = split_frames(spark, root)
@@ -70,7 +81,7 @@ def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, Data
         model = pipeline().fit(toy)
         home = model_home(spark, root)
         model.write().overwrite().save(f"{home}/delay_model")
-        n_train = model.transform(toy).count()
+        n_train = toy.where(usable_rows()).count()
     finally:
         cached.unpersist()
     test = frames["test"]
