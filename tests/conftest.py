@@ -30,9 +30,8 @@ def medium(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    """Tables with NULLs, repeated rows and repeated keys, next to the scale folders."""
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    """Tables with NULLs, repeated rows and repeated keys, beside the scale folders."""
+    return os.path.join(data_dir, "odd")
 
 
 @pytest.fixture(scope="session")
