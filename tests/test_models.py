@@ -132,3 +132,27 @@ def test_shared_feature_fits_equal_a_plain_pipeline(spark):
     assert all(m == m for m in a.avgMetrics)
     assert a.avgMetrics == pytest.approx(b.avgMetrics, rel=1e-9)
     df.unpersist()
+
+
+def _tuning_quality(spark, root):
+    report = modelling.delay_model_tuning(spark, root).collect()
+    toy = split_frames(spark, root)["toy"]
+    sd = toy.agg(F.stddev_pop("ARR_DELAY")).collect()[0][0]
+    evaluation = modelling.tuned_model_evaluation(spark, root).collect()[0]
+    scored = modelling.tuned_model(spark, root)[0].transform(split_frames(spark, root)["test"])
+    test_sd = scored.agg(F.stddev_pop("ARR_DELAY")).collect()[0][0]
+    return report, sd, evaluation, test_sd
+
+
+def test_tuned_model_quality(spark, data_dir):
+    report, sd, evaluation, test_sd = _tuning_quality(spark, f"{data_dir}/sf0.1")
+    assert all(r["rmse"] < 0.5 * sd for r in report)
+    best = [r for r in report if r["best"]][0]
+    assert (evaluation["elastic_net"], evaluation["reg"]) == (best["elastic_net"], best["reg"])
+    assert evaluation["rmse"] < 0.5 * test_sd
+
+
+@pytest.mark.xfail(strict=True, reason="the smallest training set overfits at five iterations")
+def test_tuned_model_quality_on_the_smallest_training_set(spark, medium):
+    report, sd, evaluation, test_sd = _tuning_quality(spark, medium)
+    assert all(r["rmse"] < 0.5 * sd for r in report) and evaluation["rmse"] < 0.5 * test_sd
