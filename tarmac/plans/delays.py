@@ -34,14 +34,17 @@ def distinct_carriers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def carrier_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """n, mean and sample deviation of arrival delay per carrier, over all flights."""
     return group_stats(flights(spark, root), "OP_CARRIER", LABEL)
 
 
 def origin_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """n, mean and sample deviation of arrival delay per origin airport."""
     return group_stats(flights(spark, root), "ORIGIN", LABEL)
 
 
 def dest_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """n, mean and sample deviation of arrival delay per destination airport."""
     return group_stats(flights(spark, root), "DEST", LABEL)
 
 
@@ -57,18 +60,22 @@ def carrier_delay_late_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def origin_top10_delay(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 origins with the highest mean arrival delay."""
     return top_k(origin_delay_stats(spark, root), "ORIGIN", 10)
 
 
 def origin_bottom10_delay(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 origins with the lowest mean arrival delay, 1 for the lowest."""
     return bottom_k(origin_delay_stats(spark, root), "ORIGIN", 10)
 
 
 def dest_top10_delay(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 destinations with the highest mean arrival delay."""
     return top_k(dest_delay_stats(spark, root), "DEST", 10)
 
 
 def dest_bottom10_delay(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 destinations with the lowest mean arrival delay, 1 for the lowest."""
     return bottom_k(dest_delay_stats(spark, root), "DEST", 10)
 
 
@@ -108,6 +115,7 @@ def daily_summary(df: DataFrame) -> DataFrame:
 
 
 def daily_carrier_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Daily on-time summary per carrier: rows, cancellations, late arrivals, delay statistics."""
     return daily_summary(flights(spark, root))
 
 

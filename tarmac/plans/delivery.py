@@ -35,6 +35,7 @@ LOADED_COLUMNS = FLIGHT_COLUMNS + ["year"]
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
+    """The table of raw delivered lines."""
     return read_table(spark, root, "flight_lines")
 
 

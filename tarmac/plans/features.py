@@ -17,22 +17,27 @@ KEEP = NATURAL_KEY + [LABEL]
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The training split of the cohort."""
     return split_frames(spark, root)["train"]
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
+    """Values of each categorical feature indexed by descending frequency in the training rows."""
     return FT.index_categories(FT.category_counts(training_rows(spark, root), CATEGORICAL_FEATURES))
 
 
 def one_hot_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Slot and vector position of every category value; the last value of a column has none."""
     return FT.one_hot_slots(category_index(spark, root), CATEGORICAL_FEATURES)
 
 
 def numeric_vector(spark: SparkSession, root: str) -> DataFrame:
+    """The four numeric features of each training row as an array; rows with a missing value dropped."""
     return FT.numeric_vector(training_rows(spark, root), NUMERIC_FEATURES, KEEP)
 
 
 def scaled_features(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric feature arrays divided by each feature's sample deviation, without centring."""
     vectors = numeric_vector(spark, root)
     return FT.scale_features(vectors, FT.feature_deviations(vectors, len(NUMERIC_FEATURES)))
 

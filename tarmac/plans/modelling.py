@@ -111,6 +111,7 @@ def delay_model_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the saved delay model for every scorable test row."""
     test = split_frames(spark, root)["test"]
     return saved_model(spark, root).transform(test).select(*KEYS, LABEL, "prediction")
 
@@ -186,11 +187,13 @@ def tuned_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def single_feature_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Exact converged elastic-net fit of arrival delay on departure delay over train."""
     train = split_frames(spark, root)["train"]
     return M.one_feature_fit(train, "DEP_DELAY", LABEL, MODEL_REG, MODEL_ELASTIC_NET)
 
 
 def single_feature_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Five-fold CV of the exact one-feature elastic net over the tuning grid."""
     train = split_frames(spark, root)["train"]
     fold = F.floor(F.lit(float(FOLDS)) * draw(train, "fold", SEED, KEYS)).cast("int")
     return M.one_feature_cv(train, "DEP_DELAY", LABEL, fold, TUNING_GRID, FOLDS)

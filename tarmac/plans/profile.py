@@ -31,10 +31,12 @@ def takeoff_cohort_of(df: DataFrame) -> DataFrame:
 
 
 def takeoff_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Flights that took off and landed normally, with the columns known at take-off plus year."""
     return takeoff_cohort_of(flights(spark, root))
 
 
 def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of flights rows, repeats included."""
     return P.row_count(flights(spark, root))
 
 
@@ -53,14 +55,17 @@ def flight_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cause_recorded_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, and rows carrying a delay-cause breakdown."""
     return flights(spark, root).agg(F.count(F.lit(1)).alias("rows"), F.count("CARRIER_DELAY").alias("with_cause"))
 
 
 def null_counts_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row: the NULL count of every column."""
     return P.null_counts(flights(spark, root), FLIGHT_COLUMNS)
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Columns with NULLs: their count and percentage of all rows."""
     return P.null_profile(flights(spark, root), FLIGHT_COLUMNS)
 
 
@@ -72,14 +77,17 @@ def cohort_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incomplete_column_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the 27 columns hold at least one NULL."""
     return P.count_incomplete_columns(flights(spark, root), FLIGHT_COLUMNS)
 
 
 def null_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Every column replaced by a 0/1 flag saying whether it is NULL."""
     return P.null_indicators(flights(spark, root), FLIGHT_COLUMNS)
 
 
 def rows_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per UTC calendar year."""
     df = flights(spark, root)
     return df.groupBy(utc_year("FL_DATE").alias("year")).agg(F.count(F.lit(1)).alias("rows"))
 

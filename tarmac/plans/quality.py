@@ -98,30 +98,37 @@ def row_rules() -> list[Q.Rule]:
 
 
 def expected_count_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rules V01, V02, V13 to V16: filtered row counts against expected totals."""
     return Q.validate(flights(spark, root), count_rules())
 
 
 def implication_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rules V03, V06, V09, V11, V12: rows meeting a premise meet its conclusion."""
     return Q.validate(flights(spark, root), implication_rules())
 
 
 def co_missing_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rules V04, V05, V07, V08, V10, V17, V22, V23: where an anchor is NULL, its dependents are too."""
     return Q.validate(flights(spark, root), co_missing_rules())
 
 
 def elapsed_sum_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rule V19: air time plus taxi-out plus taxi-in equals the actual elapsed time."""
     return Q.validate(flights(spark, root), [elapsed_sum_rule()])
 
 
 def cancel_divert_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rule V20: no flight is both cancelled and diverted."""
     return Q.validate(flights(spark, root), [cancel_divert_rule()])
 
 
 def whole_minute_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rule V21: departure time and delay hold whole numbers."""
     return Q.validate(flights(spark, root), [whole_minute_rule()])
 
 
 def anomaly_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Flights holding zeros where NULLs belong (no landing record, zero air time, delay and taxi-in)."""
     return Q.find_anomalies(flights(spark, root), anomaly_signature())
 
 

@@ -20,6 +20,7 @@ def flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revisions(spark: SparkSession, root: str) -> DataFrame:
+    """The table of re-delivered flight revisions."""
     return read_table(spark, root, "flight_revisions")
 
 
@@ -35,15 +36,18 @@ def flights_dedup(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Natural keys held by several rows: rows and distinct versions per key."""
     return D.duplicate_keys(flights(spark, root), NATURAL_KEY, FLIGHT_COLUMNS)
 
 
 def revision_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest revision of each flight: greatest revision time, then revision id."""
     return R.latest(revisions(spark, root), NATURAL_KEY, REVISION_ORDER, FLIGHT_COLUMNS).select(
         *REVISION_ORDER[::-1], *FLIGHT_COLUMNS)
 
 
 def revision_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose latest revisions share a time but disagree in content."""
     return R.conflicts(revisions(spark, root), NATURAL_KEY, FLIGHT_COLUMNS)
 
 

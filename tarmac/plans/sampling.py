@@ -50,10 +50,12 @@ def split_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def bernoulli_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded 5% Bernoulli sample of flights; which rows depends on the partitioning."""
     return S.bernoulli(flights(spark, root), SAMPLE_FRACTION, SEED)
 
 
 def keyed_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Reproducible 5% sample chosen by a hash of each flight's natural key."""
     return S.keyed_sample(flights(spark, root), SAMPLE_FRACTION, SEED, NATURAL_KEY, purpose="sample")
 
 
@@ -64,10 +66,12 @@ def pair_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort labelled train or test by a keyed 80/20 draw."""
     return split_of(takeoff_cohort_of(flights(spark, root)))
 
 
 def toy_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The small training set: a keyed 10% subsample of the training split."""
     return split_frames(spark, root)["toy"]
 
 
@@ -85,10 +89,12 @@ def split_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_density(spark: SparkSession, root: str) -> DataFrame:
+    """2-D histogram of each numeric feature against arrival delay."""
     return X.pair_density(flights(spark, root), DENSITY_WIDTHS, LABEL, LABEL_WIDTH)
 
 
 def feature_association(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation, slope and intercept of each numeric feature against arrival delay."""
     return X.association(flights(spark, root), NUMERIC_FEATURES, LABEL)
 
 
