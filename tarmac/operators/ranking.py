@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import checkpoint_root
+
 
 def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
               partitions: int | None = None, within: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +42,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     # Both uses below must see the same partition ids, so they are written once
     # to the checkpoint directory instead of being recomputed (adaptive
     # execution may coalesce partitions differently in each evaluation).
+    checkpoint_root(df.sparkSession)
     spread = spread.checkpoint(eager=True)
     counts = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(

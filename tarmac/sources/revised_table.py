@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.revisions import latest, merge
-from tarmac.session import path_exists
+from tarmac.session import checkpoint_root, path_exists
 
 
 def create_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -47,6 +47,7 @@ def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, rev
     else:
         pool = incoming
     # Cut the lineage once: the winners are read by the merge and the write.
+    checkpoint_root(spark)
     winners = latest(pool, key, cols=[*cols, partition_col]).checkpoint(eager=True)
     if touched:
         current = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
