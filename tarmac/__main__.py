@@ -4,7 +4,7 @@
     python -m tarmac run carrier_delay_ranking /data/ontime --show 20
     python -m tarmac run null_profile /data/ontime --out /data/reports/null_profile
 
-A job is any public function ``(spark, root)`` of the ``tarmac.plans`` modules.
+A job is a public function ``(spark, root) -> DataFrame`` of the ``tarmac.plans`` modules.
 ``--out`` writes the result as Parquet instead of printing it.
 """
 
@@ -15,6 +15,11 @@ import importlib
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
+# Functions of the plan modules that read a table for other jobs rather than answer a question.
+HELPERS = {"flights", "lines", "revisions", "training_rows"}
+
 PLAN_MODULES = ["approx", "delays", "delivery", "features", "modelling", "operations", "profile", "quality",
                 "revisions", "sampling", "streaming"]
 
@@ -26,8 +31,10 @@ def jobs() -> dict:
         for fname, fn in inspect.getmembers(module, inspect.isfunction):
             if fname.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"] and fname != "flights":
+            sig = inspect.signature(fn)
+            params = list(sig.parameters)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if params[:2] == ["spark", "root"] and returns_frame and fname not in HELPERS:
                 found[fname] = fn
     return found
 
