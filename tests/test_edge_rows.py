@@ -127,3 +127,11 @@ def test_yearly_files_round_trip(spark, edge, tmp_path):
     assert loaded.drop("year").exceptAll(base).count() == 0 and base.exceptAll(loaded.drop("year")).count() == 0
     two = read_years(spark, str(tmp_path), FLIGHT_SCHEMA, years=[2010, 2012])
     assert sorted(r["year"] for r in two.select("year").collect()) == [2010, 2010, 2012]
+
+
+def test_report_is_written_before_the_run_fails(spark, small, scratch):
+    out = f"{scratch}/report"
+    with pytest.raises(Q.RuleFailure):
+        quality.quality_rule_report(spark, small, out=out, fail_on_hard=True)
+    written = {r["rule"]: r["passed"] for r in spark.read.parquet(out).collect()}
+    assert len(written) == 23 and written["V01"] is False
