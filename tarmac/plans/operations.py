@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.dates import utc_year
+from tarmac.functions.dates import utc_date, utc_year
 from tarmac.functions.parse import parse_double
 from tarmac.operators.explore import stats_aggregates
 from tarmac.sources.tables import read_table
@@ -75,6 +75,19 @@ def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("cancel_rate", F.col("cancelled") / F.col("rows"))
 
 
+def cancellation_by_airport_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per origin airport and calendar month (UTC): flights, cancellations, weather cancellations and the rate."""
+    df = flights(spark, root)
+    cancelled = F.coalesce(F.col("CANCELLED") == 1, F.lit(False))
+    weather = cancelled & F.coalesce(F.col("CANCELLATION_CODE") == "B", F.lit(False))
+    out = df.groupBy("ORIGIN", F.month(utc_date("FL_DATE")).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(cancelled).alias("cancelled"),
+        F.count_if(weather).alias("weather_cancelled"),
+    )
+    return out.withColumn("cancel_rate", F.col("cancelled") / F.col("rows"))
+
+
 def taxi_time_by_airport(spark: SparkSession, root: str) -> DataFrame:
     """Per airport: taxi-out statistics of departures ('out') and taxi-in of arrivals ('in')."""
     cells = F.array(
@@ -110,3 +123,8 @@ TAXI_TIME_BY_AIRPORT_SQL = (
     "stddev_samp(CAST(m AS DOUBLE)) AS stddev FROM ("
     "SELECT ORIGIN AS airport, 'out' AS phase, TAXI_OUT AS m FROM flights UNION ALL "
     "SELECT DEST, 'in', TAXI_IN FROM flights) GROUP BY airport, phase")
+CANCELLATION_BY_AIRPORT_MONTH_SQL = (
+    "SELECT ORIGIN, CAST(month(FL_DATE AT TIME ZONE 'UTC') AS INTEGER) AS month, count(*) AS rows, "
+    "count(*) FILTER (WHERE CANCELLED = 1) AS cancelled, "
+    "count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'B') AS weather_cancelled, "
+    "(count(*) FILTER (WHERE CANCELLED = 1))::DOUBLE / count(*) AS cancel_rate FROM flights GROUP BY 1, 2")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import delays, delivery, profile, sampling
+from tarmac.plans import delays, delivery, operations, profile, sampling
 
 from .helpers import assert_same, duck
 
 JOBS = [(profile, "rows_per_year"), (delays, "daily_carrier_delay"), (delays, "carrier_year_delay"),
         (sampling, "keyed_sample"), (delivery, "yearly_csv_load"), (delivery, "late_delivered_rows"),
-        (profile, "takeoff_cohort")]
+        (profile, "takeoff_cohort"), (operations, "cancellation_by_airport_month")]
 
 
 @pytest.fixture()
