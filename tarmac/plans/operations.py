@@ -56,6 +56,25 @@ def delay_cause_minutes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def late_aircraft_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier: late arrivals with a cause breakdown, and the share mostly due to a late incoming aircraft.
+
+    A late arrival counts as propagated when its late-aircraft minutes are
+    more than half of its five cause minutes together.
+    """
+    df = flights(spark, root)
+    minutes = {col: F.coalesce(cause_minutes(df, col), F.lit(0.0)) for col in CAUSE_NAMES}
+    total = sum(minutes.values(), F.lit(0.0))
+    explained = F.coalesce((F.col("ARR_DELAY") > 0) & F.col("CARRIER_DELAY").isNotNull(), F.lit(False))
+    propagated = explained & (minutes["LATE_AIRCRAFT_DELAY"] * 2 > total)
+    out = df.groupBy("OP_CARRIER").agg(
+        F.count_if(explained).alias("late_with_cause"),
+        F.count_if(propagated).alias("propagated"),
+    )
+    return out.withColumn("propagated_share", F.try_divide(F.col("propagated").cast("double"),
+                                                           F.col("late_with_cause").cast("double")))
+
+
 def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier: flights, cancellations, cancellations by reason code and the cancellation rate."""
     cancelled = F.coalesce(F.col("CANCELLED") == 1, F.lit(False))
@@ -128,3 +147,11 @@ CANCELLATION_BY_AIRPORT_MONTH_SQL = (
     "count(*) FILTER (WHERE CANCELLED = 1) AS cancelled, "
     "count(*) FILTER (WHERE CANCELLED = 1 AND CANCELLATION_CODE = 'B') AS weather_cancelled, "
     "(count(*) FILTER (WHERE CANCELLED = 1))::DOUBLE / count(*) AS cancel_rate FROM flights GROUP BY 1, 2")
+_PARTS = " + ".join(f"coalesce({expr}, 0)" for expr in _CAUSES.values())
+LATE_AIRCRAFT_CHAINS_SQL = (
+    "SELECT OP_CARRIER, count(*) FILTER (WHERE ARR_DELAY > 0 AND CARRIER_DELAY IS NOT NULL) AS late_with_cause, "
+    f"count(*) FILTER (WHERE ARR_DELAY > 0 AND CARRIER_DELAY IS NOT NULL AND coalesce({_LATE}, 0) * 2 > {_PARTS}) "
+    "AS propagated, CASE WHEN count(*) FILTER (WHERE ARR_DELAY > 0 AND CARRIER_DELAY IS NOT NULL) > 0 THEN "
+    f"(count(*) FILTER (WHERE ARR_DELAY > 0 AND CARRIER_DELAY IS NOT NULL AND coalesce({_LATE}, 0) * 2 > {_PARTS}))"
+    "::DOUBLE / count(*) FILTER (WHERE ARR_DELAY > 0 AND CARRIER_DELAY IS NOT NULL) END AS propagated_share "
+    "FROM flights GROUP BY OP_CARRIER")
