@@ -38,7 +38,7 @@ from tarmac.llm.word_ids import SPACED, mixed, runs, word_ids
 
 END = np.uint64(0x2545F4914F6CDD1D)
 STRENGTH = 2.0
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 
 
 class Sorted:
@@ -246,7 +246,7 @@ def looked_up(part: pa.Table, tokens: int, rare: int, hot: dict[int, int]) -> pa
         at += len(doc)
         own, row = np.unique(doc, return_inverse=True)
         out["doc"].append(own.tobytes())
-        for name, x, kind in (("known", count > 0, np.uint32), ("base", base, float), ("score", value, float)):
+        for name, x, kind in (("known", count > 0, np.uint32), ("base", base, float), ("score", value, np.float32)):
             out[name].append(np.bincount(row, x[here] * n[here]).astype(kind).tobytes())
     return pa.table({"run": part["run"], "info": part["info"], **{c: pa.array(x, pa.binary()) for c, x in out.items()}})
 
@@ -255,11 +255,12 @@ def put_together(parts: pa.Table) -> pa.Table:
     """The sums of one run's texts over all shards, with the texts' own columns."""
     info = next(x for x in parts["info"].to_pylist() if x is not None)
     rows = pa.ipc.open_stream(info).read_all()
-    sums = {"known": np.zeros(len(rows), np.int64), "base": np.zeros(len(rows)), "score": np.zeros(len(rows))}
+    kinds = {"known": np.uint32, "base": float, "score": np.float32}
+    sums = {name: np.zeros(len(rows), np.int64 if name == "known" else float) for name in kinds}
     for part in parts.select(["doc", *sums]).to_pylist():
         at = np.frombuffer(part["doc"], np.uint32)
         for name, total in sums.items():
-            total[at] += np.frombuffer(part[name], np.uint32 if name == "known" else float)
+            total[at] += np.frombuffer(part[name], kinds[name])
     return pa.table({"row": rows["row"], "n_tokens": rows["n_tokens"], **sums})
 
 
