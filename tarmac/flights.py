@@ -46,7 +46,6 @@ FLIGHT_COLUMNS: list[str] = [n for n, _ in FLIGHT_FIELDS]
 # departure; the key is not unique in a delivery.
 NATURAL_KEY: list[str] = ["FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME"]
 
-DATE_COLUMN = "FL_DATE"
 LABEL = "ARR_DELAY"
 
 # Delay-cause breakdown, present together on flights that arrived late.
@@ -59,9 +58,6 @@ LEAKAGE_COLUMNS = ["WHEELS_ON", "TAXI_IN", "ARR_TIME", "ACTUAL_ELAPSED_TIME", "A
 CATEGORICAL_FEATURES = ["OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST"]
 NUMERIC_FEATURES = ["TAXI_OUT", "DEP_DELAY", "CRS_ELAPSED_TIME", "DISTANCE"]
 
-# Clock values written as hhmm; they are not durations and stay out of arithmetic.
-CLOCK_COLUMNS = ["CRS_DEP_TIME", "DEP_TIME", "WHEELS_OFF", "WHEELS_ON", "ARR_TIME", "CRS_ARR_TIME"]
-
 # Bin widths of the feature-against-delay histograms.
 DENSITY_WIDTHS = {"TAXI_OUT": 5.0, "DEP_DELAY": 10.0, "CRS_ELAPSED_TIME": 10.0, "DISTANCE": 100.0}
 LABEL_WIDTH = 10.0

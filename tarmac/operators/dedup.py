@@ -23,11 +23,12 @@ def duplicate_keys(df: DataFrame, key: Sequence[str], cols: Sequence[str] | None
                    min_rows: int = 2) -> DataFrame:
     """Keys held by ``min_rows`` or more rows: rows and versions (distinct contents).
 
-    Two aggregations: distinct contents with their multiplicity, then per key
-    the sum of multiplicities and the number of contents.  Both combine on the
-    map side.
+    Only the keys are counted over all rows; whole rows are then compared for
+    the few keys that repeat.  NULL is a key value like any other.
     """
     cols = list(cols or df.columns)
+    repeated = df.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).count().where(F.col("count") >= min_rows)
+    df = df.join(repeated, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], "left_semi")
     contents = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = contents.groupBy(*key).agg(
         F.sum("_copies").alias("rows"),

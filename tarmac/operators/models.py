@@ -86,7 +86,7 @@ def delay_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: st
         StandardScaler(inputCol="features", outputCol="features_scaled", withMean=False, withStd=True),
         VectorAssembler(inputCols=ohe_cols + ["features_scaled"], outputCol="features_vector"),
         LinearRegression(featuresCol="features_vector", labelCol=label, predictionCol="prediction",
-                         maxIter=max_iter, regParam=reg, elasticNetParam=elastic_net, solver="auto"),
+                         maxIter=max_iter, regParam=reg, elasticNetParam=elastic_net, solver="l-bfgs"),
     ]
     return SharedFeaturePipeline(stages=stages)
 

@@ -18,15 +18,6 @@ def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def count_where(df: DataFrame, predicates: Mapping[str, Column]) -> DataFrame:
-    """One row with, per name, the rows where its predicate is true (NULL is not true)."""
-    return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in predicates.items()])
-
-
-def non_null_count(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
-    return df.agg(F.count(F.col(col)).alias(name or col))
-
-
 def null_indicators(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Each column replaced by an int flag of the same name: 1 where NULL, else 0."""
     cols = list(cols or df.columns)

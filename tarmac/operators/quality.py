@@ -98,11 +98,6 @@ def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return wide.select(report).withColumn("passed", F.col("observed") == F.col("expected"))
 
 
-def running_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per rule: checked and observed counts; additive, so usable on a stream."""
-    return validate(df, rules).select("rule", "checked", "observed")
-
-
 class RuleFailure(AssertionError):
     pass
 
@@ -124,7 +119,7 @@ def violations(df: DataFrame, rules: Sequence[Rule], col: str = "rules") -> Data
 
 
 def find_anomalies(df: DataFrame, signature: Column) -> DataFrame:
-    return df.where(_true(signature))
+    return df.where(signature)
 
 
 def drop_anomalies(df: DataFrame, signature: Column) -> DataFrame:

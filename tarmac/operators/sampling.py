@@ -59,7 +59,7 @@ def cohort(df: DataFrame, drop: Sequence[str], keep_where: Column, add: Mapping[
     out = df
     for name, expr in (add or {}).items():
         out = out.withColumn(name, expr)
-    return out.where(F.coalesce(keep_where, F.lit(False))).drop(*drop)
+    return out.where(keep_where).drop(*drop)
 
 
 def keyed_split(df: DataFrame, train_fraction: float, seed: int, keys: Sequence[str],

@@ -103,35 +103,35 @@ def csv_load_with_quarantine(spark: SparkSession, root: str, out: str | None = N
     return quarantine_of(spark, base)
 
 
-def accepted_of(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/status=accepted").select(*LOADED_COLUMNS)
-
-
 def quarantine_of(spark: SparkSession, base: str) -> DataFrame:
-    return (spark.read.option("basePath", base).parquet(f"{base}/status=quarantined")
-            .select("line_id", "file_name", "line_no", "line", "reason"))
+    """The malformed lines of a strict load, none if every line was accepted."""
+    columns = "line_id bigint, file_name string, line_no int, line string, reason string"
+    loaded = spark.read.schema(f"{columns}, status string, year int").parquet(base)
+    return loaded.where("status = 'quarantined'").drop("status", "year")
 
 
 def delivery_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per file: lines, blank lines, data lines, header repeats, rejected lines and late rows.
 
-    One join with the files' first lines (one row per file; adaptive execution
-    broadcasts it when it is small) and one aggregation per file.
+    Lines are counted per file first.  A repeated header is a rejected line, so
+    only those few are compared with their file's header.
     """
     src = lines(spark, root)
     parts = fields_of(F.col("line"))
     data = is_data_line()
     reason = rejection_reason(parts, FLIGHT_SCHEMA)
     fl_year = utc_year(parse_timestamp_date(F.try_element_at(parts, F.lit(1))))
-    joined = src.join(header_texts(src), "file_name", "left").withColumn("file_year", file_year())
-    counts = joined.groupBy("file_name").agg(
+    rejected = src.where(data & reason.isNotNull()).select("file_name", "line")
+    repeats = (rejected.join(header_texts(src), "file_name").where(F.col("line") == F.col("header"))
+               .groupBy("file_name").agg(F.count(F.lit(1)).alias("header_repeats")))
+    counts = src.withColumn("file_year", file_year()).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_blank(F.col("line"))).alias("blank_lines"),
         F.count_if(data).alias("data_lines"),
-        F.count_if(data & F.coalesce(F.col("line") == F.col("header"), F.lit(False))).alias("header_repeats"),
         F.count_if(data & reason.isNotNull()).alias("rejected_lines"),
         F.count_if(data & reason.isNull() & F.coalesce(fl_year < F.col("file_year"), F.lit(False))).alias("late_rows"),
     )
+    counts = counts.join(repeats, "file_name", "left").fillna(0, ["header_repeats"])
     return counts.select("file_name", file_year().alias("file_year"), "lines", "blank_lines", "data_lines",
                          "header_repeats", "rejected_lines", "late_rows")
 
@@ -148,17 +148,9 @@ def late_delivered_rows(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Data lines whose exact text occurs two or more times across the delivery.
 
-    Two aggregations.  A first pass counts 64-bit hashes of the text, which
-    are small to shuffle and combine on the map side; only lines whose hash
-    occurs twice or more take part in the exact aggregation by text, so the
-    full text of unique lines is never shuffled.  A hash collision only adds
-    a candidate, which the exact pass then discards.
+    One pass: copies within a task are counted before the shuffle.
     """
-    data = lines(spark, root).where(is_data_line()).select(
-        "line_id", "file_name", "line", F.xxhash64("line").alias("h"))
-    repeated_hashes = data.groupBy("h").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).select("h")
-    candidates = data.join(repeated_hashes, "h", "left_semi")
-    return candidates.groupBy("line").agg(
+    return lines(spark, root).where(is_data_line()).groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_name").alias("files"),
         F.min("line_id").alias("first_line_id"),

@@ -9,6 +9,8 @@ so scoring never refits.  Each training run is appended to a run log.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,8 @@ from tarmac.operators import models as M
 from tarmac.operators.sampling import draw
 from tarmac.plans.profile import takeoff_cohort_of
 from tarmac.plans.sampling import split_frames
-from tarmac.session import checkpoint_root, path_exists, work_dir
-from tarmac.sources.tables import read_table, right_sized
+from tarmac.session import lasting_root, path_exists, work_dir
+from tarmac.sources.tables import read_table
 
 KEYS = NATURAL_KEY
 
@@ -49,7 +51,7 @@ def model_home(spark: SparkSession, root: str) -> str:
     """Where the models and run log of the flights table under ``root`` are kept."""
     flights = f"{root.rstrip('/')}/flights.parquet"
     tag = hashlib.sha1(f"{flights}|{_table_version(spark, flights)}".encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/tarmac/models/{tag}"
+    return f"{lasting_root(spark)}/tarmac/models/{tag}"
 
 
 def pipeline(max_iter: int = MODEL_MAX_ITER, reg: float = MODEL_REG, elastic_net: float = MODEL_ELASTIC_NET):
@@ -76,7 +78,7 @@ def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, Data
     """Fit on toy, save the pipeline model, append the run to the log; returns model and run row."""
     frames = split_frames(spark, root)
     cached = frames["toy"].persist()
-    toy = right_sized(cached)
+    toy = cached
     try:
         model = pipeline().fit(toy)
         home = model_home(spark, root)
@@ -93,7 +95,8 @@ def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, Data
         [(1, "LinearRegression", params_text(), int(n_train), int(test_rows), int(s["n_scored"]),
           None if s["rmse"] is None else float(s["rmse"]))],
         "run int, model string, params string, n_train bigint, n_test bigint, n_scored bigint, rmse double")
-    row.write.mode("append").parquet(f"{home}/run_log")
+    logged = row.withColumns({"run_id": F.lit(uuid.uuid4().hex), "logged_at": F.lit(datetime.now(timezone.utc))})
+    logged.write.mode("append").parquet(f"{home}/run_log")
     return model, row
 
 
@@ -151,7 +154,7 @@ def tune(spark: SparkSession, root: str) -> DataFrame:
     """
     toy = split_frames(spark, root)["toy"]
     cached = toy.withColumn("fold", F.floor(F.lit(float(FOLDS)) * draw(toy, "fold", SEED, KEYS)).cast("int")).persist()
-    toy = right_sized(cached)
+    toy = cached
     try:
         est = pipeline()
         cv = M.cross_validate(est, M.param_grid(est, TUNING_GRID), toy, LABEL, "fold", FOLDS)

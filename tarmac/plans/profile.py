@@ -97,11 +97,6 @@ def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return preview(flights(spark, root), n)
 
 
-def drop_leakage(df: DataFrame) -> DataFrame:
-    """Flights without the columns only known after take-off."""
-    return drop_columns(df, LEAKAGE_COLUMNS)
-
-
 _COHORT_WHERE = ("CANCELLED = 0 AND DIVERTED = 0 AND CRS_ARR_TIME IS NOT NULL "
                  "AND ARR_DELAY IS NOT NULL AND DEP_DELAY IS NOT NULL")
 _COHORT_COLS = ("FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, DEST, CRS_DEP_TIME, DEP_TIME, DEP_DELAY, "

@@ -150,13 +150,14 @@ def rule_violation_rows(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
-def quality_rule_report(spark: SparkSession, root: str, out: str | None = None,
-                        expected: Mapping[str, int] | None = None, fail_on_hard: bool = False) -> DataFrame:
-    """Run the suite in one scan, write the report, then fail on a broken hard rule.
+def quality_rule_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report on a partial or sample delivery, whose totals cannot match the full ten years: no rule fails the run."""
+    return checked_flights(spark, root, fail_on_hard=False)
 
-    ``fail_on_hard`` is off for exploring a partial or sample delivery, whose
-    totals cannot match the full ten years.
-    """
+
+def checked_flights(spark: SparkSession, root: str, out: str | None = None,
+                    expected: Mapping[str, int] | None = None, fail_on_hard: bool = True) -> DataFrame:
+    """Run the suite in one scan, write the report, then fail on a broken hard rule."""
     rules = flight_rules(expected)
     out = out or work_dir(spark, "rule_report")
     Q.validate(flights(spark, root), rules).coalesce(1).write.mode("errorifexists").parquet(out)

@@ -8,7 +8,7 @@ from tarmac.flights import FLIGHT_COLUMNS, NATURAL_KEY
 from tarmac.functions.dates import utc_year
 from tarmac.operators import dedup as D
 from tarmac.operators import revisions as R
-from tarmac.session import work_dir
+from tarmac.session import path_exists, work_dir
 from tarmac.sources.revised_table import apply_revisions, create_table
 from tarmac.sources.tables import read_table
 
@@ -58,17 +58,18 @@ def merged_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def managed_flights(spark: SparkSession, root: str, base: str) -> str:
-    """Copy flights into a year-partitioned table under ``base`` that jobs may update."""
+    """The year-partitioned flights table under ``base`` that jobs may update; the first call copies flights there."""
     table = f"{base}/flights"
-    df = flights(spark, root)
-    create_table(df.withColumn("year", year_of(df)), table, ["year"])
+    if not path_exists(spark, f"{table}/_SUCCESS"):
+        df = flights(spark, root)
+        create_table(df.withColumn("year", year_of(df)), table, ["year"])
     return table
 
 
-def apply_flight_revisions(spark: SparkSession, base: str, batch: DataFrame) -> None:
+def apply_flight_revisions(spark: SparkSession, base: str, batch: DataFrame, name: str | None = None) -> None:
     """Merge one batch of revisions into the table under ``base``."""
     apply_revisions(spark, f"{base}/flights", f"{base}/revision_log", f"{base}/_staging", batch,
-                    NATURAL_KEY, FLIGHT_COLUMNS, "year", year_of)
+                    NATURAL_KEY, FLIGHT_COLUMNS, "year", year_of, name)
 
 
 def flights_revision_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -73,3 +73,29 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def lasting_root(spark: SparkSession) -> str:
+    """A shared folder that later applications find again, for models and logs.
+
+    ``spark.tarmac.home`` names it; otherwise it is the configured checkpoint
+    folder itself, without the part that Spark adds for each application.
+    """
+    conf = spark.sparkContext.getConf()
+    home = conf.get("spark.tarmac.home", None) or conf.get("spark.checkpoint.dir", None)
+    return home.rstrip("/") if home else checkpoint_root(spark)

@@ -7,18 +7,16 @@ The table is partitioned (by year for flights).  Applying a batch of revisions:
    like the table, of which only the batch's partitions are read).  An older
    revision arriving after a newer one therefore never replaces it.
 2. Only the partitions holding those keys are rewritten: their current rows
-   minus the revised keys plus the winners go to a staging folder, which then
-   replaces those partitions with a dynamic partition overwrite.  Other
-   partitions are not read or written.
-3. The batch is appended to the log.
+   minus the revised keys plus the winners are staged in full, and then
+   replace those partitions.  Other partitions are not read or written.
+3. The batch is appended to the log, and the staged copy goes.
 
-Every step is deterministic in the batch and the log, so replaying a batch
-after a failure at any point yields the same table.
+A batch that is replayed after a stop during the overwrite repeats it from the
+staged copy; see ``staged``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.revisions import latest, merge
 from tarmac.session import checkpoint_root, path_exists
+from tarmac.sources.staged import in_partitions, replace_rows
 
 
 def create_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -34,14 +33,17 @@ def create_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
 
 def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, revisions: DataFrame,
                     key: Sequence[str], cols: Sequence[str], partition_col: str,
-                    partition_of) -> None:
-    """Merge ``revisions`` into ``table``; ``partition_of(df)`` gives the partition column."""
+                    partition_of, batch: str | None = None) -> None:
+    """Merge ``revisions`` into ``table``; ``partition_of(df)`` gives the partition column.
+
+    ``batch`` names the batch in every replay; by default a hash of its rows does.
+    """
     key = list(key)
     incoming = revisions.withColumn(partition_col, partition_of(revisions)).persist()
     # The partitions a batch can touch: a key never changes partition.
     touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
     if path_exists(spark, log):
-        applied = (spark.read.parquet(log).where(F.col(partition_col).isin(touched))
+        applied = (spark.read.parquet(log).where(in_partitions(partition_col, touched))
                    .join(incoming.select(*key).distinct(), key, "left_semi"))
         pool = applied.unionByName(incoming)
     else:
@@ -49,12 +51,14 @@ def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, rev
     # Cut the lineage once: the winners are read by the merge and the write.
     checkpoint_root(spark)
     winners = latest(pool, key, cols=[*cols, partition_col]).checkpoint(eager=True)
+    if batch is None:
+        batch = "rows-" + str(incoming.agg(F.sum(F.xxhash64(*incoming.columns).cast("decimal(38,0)"))).first()[0])
+
+    def merged() -> DataFrame:
+        current = spark.read.parquet(table).where(in_partitions(partition_col, touched))
+        return merge(current, winners, key, [*cols, partition_col])
+
     if touched:
-        current = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
-        merged = merge(current, winners, key, [*cols, partition_col])
-        stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
-        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(table))
-    incoming.write.mode("append").partitionBy(partition_col).parquet(log)
+        replace_rows(spark, table, staging, batch, merged, partition_col,
+                     then=lambda: incoming.write.mode("append").partitionBy(partition_col).parquet(log))
     incoming.unpersist()

@@ -1,8 +1,7 @@
-"""Reading stored tables by name, and the reusable working set."""
+"""Reading stored tables by name."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,40 +12,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least the session's default parallelism.
-
-    A table stored as a few large unsplittable pieces (one Parquet row group,
-    one compressed file) is read by a few tasks while the other cores idle.
-    Such a scan is spread round-robin; a scan that already has enough
-    partitions, as any large table has, is returned unchanged, with no shuffle.
-    Filters and projections are still pushed below the spread into the scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-ROWS_PER_PARTITION = 1_000_000
-
-
-def right_sized(cached: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """A persisted frame with its partitions merged down to about ``rows_per_partition`` rows each.
-
-    Iterative fits run one job per iteration, and each job pays a fixed cost
-    per partition; a small training set spread over many partitions spends
-    its time on that cost.  The rows are counted once (which fills the cache)
-    and partitions are merged without a shuffle.  A large input keeps its
-    partitions, as it already has at least that many rows per partition.
-    The caller persists ``cached`` first and unpersists it when done.
-    """
-    rows = cached.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    return cached.coalesce(wanted) if wanted < cached.rdd.getNumPartitions() else cached
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``; filters and projections reach the scan."""
-    return balanced(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -64,8 +32,3 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
-
-
-def working_set(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Persist a frame that several later actions read; release it with ``unpersist``."""
-    return df.persist(level)

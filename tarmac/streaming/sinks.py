@@ -18,30 +18,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tarmac.session import path_exists
+from tarmac.sources.staged import in_partitions, replace_rows
 
 
 def upsert_groups(spark: SparkSession, table: str, staging: str, updates: DataFrame, key: Sequence[str],
-                  partition_col: str | None = None) -> None:
-    """Replace the rows of ``table`` whose ``key`` appears in ``updates``, add new keys."""
-    key = list(key)
-    cols = updates.columns
-    if not path_exists(spark, table):
-        writer = updates.write.mode("errorifexists")
-        (writer.partitionBy(partition_col) if partition_col else writer).parquet(table)
-        return
-    current = spark.read.parquet(table)
-    if partition_col:
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        current = current.where(F.col(partition_col).isin(touched))
-    merged = current.join(updates.select(*key), key, "left_anti").select(*cols).unionByName(updates)
-    stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    if partition_col:
-        merged.write.partitionBy(partition_col).parquet(stage)
-        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(table))
-    else:
-        merged.write.parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").parquet(table)
+                  partition_col: str | None = None, batch: int | str | None = None) -> None:
+    """Replace the rows of ``table`` whose ``key`` appears in ``updates``, add new keys; NULL is a key like any other.
+
+    ``batch`` names the micro-batch, so that its replay finds what it staged.
+    """
+    def merged() -> DataFrame:
+        if not path_exists(spark, table):
+            return updates
+        current = spark.read.parquet(table)
+        if partition_col:
+            touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+            current = current.where(in_partitions(partition_col, touched))
+        new = updates.select(*[F.col(k).alias(f"_{k}") for k in key])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+        return current.join(new, same, "left_anti").select(*updates.columns).unionByName(updates)
+
+    replace_rows(spark, table, staging, str(batch if batch is not None else uuid.uuid4().hex), merged, partition_col)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -51,8 +48,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def foreach_batch(fn: Callable[[DataFrame, int], None]):
-    """Wrap a per-batch function; empty micro-batches are skipped."""
+    """Wrap a per-batch function: the batch is computed once, and empty ones are skipped."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            fn(batch, batch_id)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                fn(batch, batch_id)
+        finally:
+            batch.unpersist()
     return run

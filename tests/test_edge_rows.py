@@ -132,6 +132,6 @@ def test_yearly_files_round_trip(spark, edge, tmp_path):
 def test_report_is_written_before_the_run_fails(spark, small, scratch):
     out = f"{scratch}/report"
     with pytest.raises(Q.RuleFailure):
-        quality.quality_rule_report(spark, small, out=out, fail_on_hard=True)
+        quality.checked_flights(spark, small, out=out)
     written = {r["rule"]: r["passed"] for r in spark.read.parquet(out).collect()}
     assert len(written) == 23 and written["V01"] is False
