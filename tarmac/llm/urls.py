@@ -111,9 +111,11 @@ def calibrated(examples: DataFrame) -> float:
         F.sum(F.col("allow").cast("int")).alias("yes"), F.sum((~F.col("allow")).cast("int")).alias("no"))
     upto = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     share = lambda kind: F.coalesce(F.sum(kind).over(upto), F.lit(0)) / F.sum(kind).over(Window.partitionBy())
-    best = steps.select("score", (share("no") - share("yes")).alias("gain")).agg(
-        F.max(F.struct(F.col("gain"), -F.abs("score"), F.col("score"))).alias("best"), F.sum("gain").alias("any")).first()
-    return best["best"]["score"] - 0.005 if best["any"] is not None else float("-inf")
+    # Halfway to the next lower score, so that a clear gap is split evenly.
+    limit = (F.col("score") + F.coalesce(F.lag("score").over(Window.orderBy("score")), F.col("score") - 0.01)) / 2
+    best = steps.select(limit.alias("limit"), (share("no") - share("yes")).alias("gain")).where("gain IS NOT NULL").agg(
+        F.max(F.struct("gain", -F.abs("limit"), "limit"))["limit"]).first()[0]
+    return float("-inf") if best is None else best
 
 
 def judged(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url") -> DataFrame:
