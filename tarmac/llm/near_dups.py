@@ -5,13 +5,17 @@ told from the first by its occurrence number.  Two texts are near duplicates if
 an alignment, which keeps the order of both, matches at least 0.8 of the
 shingles that either has.
 
-Candidates share a sketch: each of ``BANDS`` hash functions picks the ``PICKED``
-smallest shingles of a text, and they count in the order of the text.  At a
-similarity of 0.8, texts share none of the 16 sketches about once in 100,000
-pairs.  Texts with equal sketches form a group.  A group is never paired out:
-its members are aligned with one of them, the one that lies in the largest
-groups, which is the least edited of many copies.  Members that do not match it
-form a smaller group and go on, until a pass finds no new link.
+Candidates share a sketch: each of several hash functions picks the smallest
+shingles of a text, and they count in the order of the text.  Texts with equal
+sketches form a group.  A group is never paired out: its members are aligned
+with one of them, the one that lies in the largest groups, which is the least
+edited of many copies.
+
+The first pass uses short sketches: at a similarity of 0.8, texts share none of
+16 about once in 100,000 pairs.  Where members of a group do not match the one
+they were aligned with, all its texts get a second pass with longer sketches,
+which part groups of loosely similar texts and still bring together 97 in 100 pairs
+at a similarity of 0.8, and more above.
 
 Equal texts are one text from the start.  Linked texts form a class; a text
 without words is alike only to equal ones.  All tables that grow with the
@@ -35,8 +39,11 @@ from tarmac.llm.word_ids import SPACED, mixed, runs, word_ids
 
 WIDTH = 5
 LEAST = 0.8
-BANDS = 16
-PICKED = 3
+#: Sketches of a text, and shingles in each, in the first and in the second pass.
+FIRST = (16, 3)
+SECOND = (32, 10)
+#: Up to so many texts in groups, their keys (16 bytes each) are sent to every task that reads the documents.
+BROADCAST_KEYS = 1_000_000
 #: Bits of a sketch value that hold the shingle's position.
 PLACE = 28
 
@@ -70,8 +77,8 @@ def shingles(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarra
     return value, sizes
 
 
-def sketches(texts: pa.Array) -> list[np.ndarray]:
-    """For each text its ``BANDS`` sketches; none for a text without words."""
+def sketches(texts: pa.Array, bands: int, picks: int) -> list[np.ndarray]:
+    """For each text its ``bands`` sketches; none for a text without words."""
     value, sizes = shingles(texts)
     out: list[np.ndarray] = [np.array([], np.int64)] * len(sizes)
     full = np.flatnonzero(sizes)
@@ -81,12 +88,12 @@ def sketches(texts: pa.Array) -> list[np.ndarray]:
     place, none = np.arange(len(value), dtype=np.uint64), np.uint64(2**64 - 1)
     low = np.uint64((1 << PLACE) - 1)
     columns = []
-    for band in range(BANDS):
+    for band in range(bands):
         odd = mixed(np.array([2 * band + 1], np.uint64))[0] | np.uint64(1)
         hashed = value * odd
         hashed = (hashed ^ hashed >> np.uint64(29)) & ~low | place
         picked = []
-        for _ in range(PICKED):
+        for _ in range(picks):
             least = np.minimum.reduceat(hashed, begin)
             picked.append(np.where(least == none, len(value), least & low).astype(np.int64))
             hashed[picked[-1][least != none]] = none
@@ -146,43 +153,52 @@ def text_key(text: str | Column = "text") -> Column:
     return F.unhex(F.md5(filled(text)))
 
 
-def groups(texts: DataFrame) -> DataFrame:
+def groups(texts: DataFrame, bands: int, picks: int) -> DataFrame:
     """Rows (sketch, key) for the sketches that several different texts share, from rows (key, text)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in runs(batch["text"]):
-                rows = sketches(batch["text"][start:end])
+                rows = sketches(batch["text"][start:end], bands, picks)
                 keys = batch["key"][start:end].take(pa.array(np.repeat(np.arange(len(rows)), [len(r) for r in rows])))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows), pa.int64()), keys], ["sketch", "key"])
 
-    # A long reduction of equal rows happens before the shuffle.
-    return shared(stored(texts.mapInArrow(sketch, "sketch long, key binary").distinct()))
-
-
-def shared(members: DataFrame) -> DataFrame:
+    members = stored(texts.mapInArrow(sketch, "sketch long, key binary").distinct())
     sizes = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return stored(members.join(sizes, "sketch"))
 
 
+def with_hubs(members: DataFrame) -> DataFrame:
+    """Rows (sketch, key, hub): the members of each group and the one that they are to be aligned with."""
+    weight = members.groupBy("key").agg(F.sum("n").alias("weight"))
+    members = members.select("sketch", "key").join(weight, "key")
+    hubs = members.groupBy("sketch").agg(F.max(F.struct("weight", "key"))["key"].alias("hub"))
+    return stored(members.join(hubs, "sketch").where("key != hub").select("sketch", "key", "hub"))
+
+
+def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (key, hub) whose texts are near duplicates."""
+    left = texts.select("key", F.col("text").alias("left"))
+    right = texts.select(F.col("key").alias("hub"), F.col("text").alias("right"))
+    both = pairs.join(left, "key").join(right, "hub")
+    return stored(both.select("key", "hub", aligned("left", "right").alias("similarity")).where("similarity > 0").select("key", "hub"))
+
+
 def links(docs: DataFrame) -> DataFrame:
     """Pairs (a, b) of keys of near-duplicate texts, from rows (key, text)."""
-    members, found = groups(docs), None
-    while True:
-        weight = members.groupBy("key").agg(F.sum("n").alias("weight"))
-        members = members.drop("n").join(weight, "key")
-        hubs = members.groupBy("sketch").agg(F.max(F.struct("weight", "key"))["key"].alias("hub"))
-        members = stored(members.join(hubs, "sketch").where("key != hub").select("sketch", "key", "hub"))
-        pairs = members.select("key", "hub").distinct()
-        needed = pairs.select("key").union(pairs.select("hub")).distinct()
-        texts = stored(docs.join(needed, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
-        both = pairs.join(texts.select("key", F.col("text").alias("left")), "key").join(
-            texts.select(F.col("key").alias("hub"), F.col("text").alias("right")), "hub")
-        new = stored(both.select("key", "hub", aligned("left", "right").alias("similarity")).where("similarity > 0"))
-        if new.isEmpty():
-            return found if found is not None else new.select(F.col("key").alias("a"), F.col("hub").alias("b"))
-        pair = new.select(F.col("key").alias("a"), F.col("hub").alias("b"))
-        found = pair if found is None else found.union(pair)
-        members = shared(members.join(new, ["key", "hub"], "left_anti").select("sketch", "key"))
+    members = groups(docs, *FIRST)
+    grouped = stored(members.select("key").distinct())
+    if grouped.count() <= BROADCAST_KEYS:
+        grouped = F.broadcast(grouped)
+    texts = stored(docs.join(grouped, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    members = with_hubs(members)
+    first = similar(members.select("key", "hub").distinct(), texts)
+
+    unlike = members.join(first, ["key", "hub"], "left_anti").select("sketch").distinct()
+    open_ = stored(members.join(unlike, "sketch", "left_semi").select("key", "hub").distinct())
+    again = open_.select("key").union(open_.select("hub")).distinct()
+    pairs = with_hubs(groups(texts.join(again, "key", "left_semi").select("key", "text"), *SECOND)).select("key", "hub").distinct()
+    second = similar(pairs.join(first, ["key", "hub"], "left_anti"), texts)
+    return first.union(second).toDF("a", "b")
 
 
 def components(edges: DataFrame) -> DataFrame:
