@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 HELPERS = {"flights", "lines", "revisions", "training_rows"}
 
 PLAN_MODULES = ["approx", "delays", "delivery", "features", "modelling", "operations", "profile", "quality",
-                "revisions", "sampling", "streaming"]
+                "revisions", "rotations", "sampling", "streaming"]
 
 
 def jobs() -> dict:

@@ -48,6 +48,9 @@ NATURAL_KEY: list[str] = ["FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN"
 
 LABEL = "ARR_DELAY"
 
+# Clock times written as hhmm, whose differences are not minutes.
+CLOCK_COLUMNS = ["DEP_TIME", "WHEELS_OFF", "WHEELS_ON", "ARR_TIME", "CRS_ARR_TIME"]
+
 # Delay-cause breakdown, present together on flights that arrived late.
 CAUSE_COLUMNS = ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY", "LATE_AIRCRAFT_DELAY"]
 

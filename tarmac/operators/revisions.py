@@ -39,6 +39,32 @@ def merge(base: DataFrame, latest_rows: DataFrame, key: Sequence[str], cols: Seq
     return kept.select(*cols).unionByName(latest_rows.select(*cols))
 
 
+def changes(base: DataFrame, latest_rows: DataFrame, key: Sequence[str], cols: Sequence[str],
+            no_mean: Sequence[str] = ()) -> DataFrame:
+    """What merging ``latest_rows`` would change in ``base``, one row per column of ``cols``.
+
+    Each ``base`` row whose key has a revision is compared with it.  Numbers also
+    get the mean of new minus old value, but for the columns in ``no_mean``.
+    All columns are counted in one aggregate after one join.
+    """
+    old = base.select(*key, F.struct(*cols).alias("old"))
+    pairs = old.join(latest_rows.select(*key, F.struct(*cols).alias("new")), list(key))
+    aggs = [F.count(F.lit(1)).alias("compared")]
+    for i, c in enumerate(cols):
+        before, after = F.col(f"old.{c}"), F.col(f"new.{c}")
+        number = base.schema[c].dataType.typeName() != "string" and c not in no_mean
+        mean = F.avg(after.cast("double") - before.cast("double")) if number else F.lit(None).cast("double")
+        aggs.append(F.struct(
+            F.lit(c).alias("column_name"),
+            F.count_if(before.isNull() & after.isNotNull()).alias("filled"),
+            F.count_if(before.isNotNull() & after.isNull()).alias("cleared"),
+            F.count_if(before != after).alias("changed"),
+            mean.alias("mean_change"),
+        ).alias(f"c{i}"))
+    wide = pairs.agg(*aggs).select("compared", F.explode(F.array(*[f"c{i}" for i in range(len(cols))])).alias("c"))
+    return wide.select("c.column_name", "compared", "c.filled", "c.cleared", "c.changed", "c.mean_change")
+
+
 def conflicts(revisions: DataFrame, key: Sequence[str], cols: Sequence[str],
               at: str = "revised_at") -> DataFrame:
     """Keys whose revisions at their latest ``at`` disagree in content.

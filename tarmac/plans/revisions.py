@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.flights import FLIGHT_COLUMNS, NATURAL_KEY
+from tarmac.flights import CLOCK_COLUMNS, FLIGHT_COLUMNS, NATURAL_KEY
 from tarmac.functions.dates import utc_year
 from tarmac.operators import dedup as D
 from tarmac.operators import revisions as R
@@ -51,6 +52,13 @@ def revision_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return R.conflicts(revisions(spark, root), NATURAL_KEY, FLIGHT_COLUMNS)
 
 
+def revision_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per column: how many values the latest revisions would fill, clear or change, and the mean change."""
+    newest = R.latest(revisions(spark, root), NATURAL_KEY, REVISION_ORDER, FLIGHT_COLUMNS)
+    compared = [c for c in FLIGHT_COLUMNS if c not in NATURAL_KEY]
+    return R.changes(flights(spark, root), newest, NATURAL_KEY, compared, no_mean=CLOCK_COLUMNS)
+
+
 def merged_flights(spark: SparkSession, root: str) -> DataFrame:
     """Flights with every revised key replaced by its latest revision (no writes)."""
     newest = R.latest(revisions(spark, root), NATURAL_KEY, REVISION_ORDER, FLIGHT_COLUMNS)
@@ -92,6 +100,13 @@ REVISION_LATEST_SQL = f"SELECT revision_id, revised_at, {_ALL} FROM ({_LATEST})"
 FLIGHTS_REVISION_UPSERT_SQL = (
     f"SELECT {_ALL} FROM flights f WHERE NOT EXISTS (SELECT 1 FROM flight_revisions r WHERE "
     + " AND ".join(f"r.{k} = f.{k}" for k in NATURAL_KEY) + f") UNION ALL SELECT {_ALL} FROM ({_LATEST})")
+REVISION_CHANGE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS compared, count(*) FILTER (f.{c} IS NULL AND r.{c} IS NOT NULL) AS filled, "
+    f"count(*) FILTER (f.{c} IS NOT NULL AND r.{c} IS NULL) AS cleared, count(*) FILTER (f.{c} <> r.{c}) AS changed, "
+    + ("NULL" if c in [*CLOCK_COLUMNS, "CANCELLATION_CODE", "LATE_AIRCRAFT_DELAY"]
+       else f"avg(CAST(r.{c} AS DOUBLE) - CAST(f.{c} AS DOUBLE))")
+    + f" AS mean_change FROM flights f JOIN ({_LATEST}) r USING ({_KEY})"
+    for c in FLIGHT_COLUMNS if c not in NATURAL_KEY)
 REVISION_CONFLICTS_SQL = (
     f"WITH t AS (SELECT {_KEY}, max(revised_at) AS m FROM flight_revisions GROUP BY ALL), "
     f"r AS (SELECT f.* FROM flight_revisions f JOIN t USING ({_KEY}) WHERE f.revised_at = t.m) "

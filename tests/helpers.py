@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["flights", "flight_lines", "flight_revisions"]
+TABLES = ["flights", "flight_lines", "flight_revisions", "aircraft_legs"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -13,13 +13,14 @@ from tarmac.plans import (
     profile,
     quality,
     revisions,
+    rotations,
     sampling,
     streaming,
 )
 
 from .helpers import assert_same, duck
 
-MODULES = [delays, delivery, features, modelling, operations, profile, quality, revisions, sampling, streaming]
+MODULES = [delays, delivery, features, modelling, operations, profile, quality, revisions, rotations, sampling, streaming]
 JOBS = sorted(
     ((m, name[: -len("_SQL")].lower())
      for m in MODULES
