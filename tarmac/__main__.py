@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 # Functions of the plan modules that read a table for other jobs rather than answer a question.
 HELPERS = {"flights", "lines", "revisions", "training_rows"}
 
-PLAN_MODULES = ["approx", "delays", "delivery", "features", "modelling", "operations", "profile", "quality",
+PLAN_MODULES = ["approx", "delays", "delivery", "features", "master", "model_runs", "modelling", "operations", "profile", "quality",
                 "revisions", "rotations", "sampling", "streaming"]
 
 

@@ -110,6 +110,13 @@ def quarantine_of(spark: SparkSession, base: str) -> DataFrame:
     return loaded.where("status = 'quarantined'").drop("status", "year")
 
 
+def accepted_of(spark: SparkSession, base: str) -> DataFrame:
+    """The typed flights of a strict load, none if every line was malformed."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLIGHT_SCHEMA.fields)
+    loaded = spark.read.schema(f"{columns}, status string, year int").parquet(base)
+    return loaded.where("status = 'accepted'").drop("status", "year")
+
+
 def delivery_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per file: lines, blank lines, data lines, header repeats, rejected lines and late rows.
 
@@ -196,6 +203,7 @@ _LOADED = (f"SELECT *, CAST(year(FL_DATE AT TIME ZONE 'UTC') AS INTEGER) AS year
            f"(SELECT {_TYPED} FROM flight_lines WHERE {_DATA}")
 YEARLY_CSV_LOAD_SQL = _LOADED + ")"
 SELECTED_YEARS_LOAD_SQL = _LOADED + " AND (starts_with(file_name, 'ontime_2012_') OR starts_with(file_name, 'ontime_2015_')))"
+ACCEPTED_LINES_SQL = f"SELECT {_TYPED} FROM flight_lines WHERE {_DATA} AND {_REASON} IS NULL"
 CSV_LOAD_WITH_QUARANTINE_SQL = (f"SELECT line_id, file_name, line_no, line, reason FROM "
                                 f"(SELECT *, {_REASON} AS reason FROM flight_lines WHERE {_DATA}) "
                                 "WHERE reason IS NOT NULL")

@@ -9,8 +9,6 @@ so scoring never refits.  Each training run is appended to a run log.
 from __future__ import annotations
 
 import hashlib
-import uuid
-from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +31,7 @@ from tarmac.operators.sampling import draw
 from tarmac.plans.profile import takeoff_cohort_of
 from tarmac.plans.sampling import split_frames
 from tarmac.session import lasting_root, path_exists, work_dir
+from tarmac.sources.run_log import log_run
 from tarmac.sources.tables import read_table
 
 KEYS = NATURAL_KEY
@@ -91,12 +90,11 @@ def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, Data
     summary = M.squared_error_summary(scored, LABEL)
     test_rows = test.count()
     s = summary.collect()[0]
+    rmse = None if s["rmse"] is None else float(s["rmse"])
     row = spark.createDataFrame(
-        [(1, "LinearRegression", params_text(), int(n_train), int(test_rows), int(s["n_scored"]),
-          None if s["rmse"] is None else float(s["rmse"]))],
+        [(1, "LinearRegression", params_text(), int(n_train), int(test_rows), int(s["n_scored"]), rmse)],
         "run int, model string, params string, n_train bigint, n_test bigint, n_scored bigint, rmse double")
-    logged = row.withColumns({"run_id": F.lit(uuid.uuid4().hex), "logged_at": F.lit(datetime.now(timezone.utc))})
-    logged.write.mode("append").parquet(f"{home}/run_log")
+    log_run(spark, f"{home}/run_log", "LinearRegression", params_text(), s["n_scored"], rmse, n_train, test_rows)
     return model, row
 
 

@@ -215,9 +215,9 @@ _SUM_SPEC = ("V19", "sum", _SUM_PRESENT, f"{_SUM_PRESENT} AND AIR_TIME + TAXI_IN
 _EXCL_SPEC = ("V20", "exclusive", "true", "CANCELLED = 1 AND DIVERTED = 1", 0)
 _INT_SPEC = ("V21", "integral", "DEP_TIME IS NOT NULL OR DEP_DELAY IS NOT NULL",
              "coalesce(DEP_TIME % 1 <> 0, false) OR coalesce(DEP_DELAY % 1 <> 0, false)", 0)
-_ANOMALY_WHERE = ("ACTUAL_ELAPSED_TIME IS NULL AND WHEELS_ON IS NULL AND ARR_TIME IS NULL AND AIR_TIME = 0 "
+ANOMALY_WHERE_SQL = ("ACTUAL_ELAPSED_TIME IS NULL AND WHEELS_ON IS NULL AND ARR_TIME IS NULL AND AIR_TIME = 0 "
                   "AND ARR_DELAY = 0 AND TAXI_IN = 0 AND CANCELLED = 0")
-_ANOMALY_SPEC = ("V18", "anomaly", "true", _ANOMALY_WHERE, EXPECTED_ANOMALIES)
+_ANOMALY_SPEC = ("V18", "anomaly", "true", ANOMALY_WHERE_SQL, EXPECTED_ANOMALIES)
 
 EXPECTED_COUNT_CHECKS_SQL = _sql_rows(_COUNT_SPECS)
 IMPLICATION_CHECKS_SQL = _sql_rows(_IMPL_SPECS)
@@ -226,8 +226,8 @@ ELAPSED_SUM_CHECK_SQL = _sql_rows([_SUM_SPEC])
 CANCEL_DIVERT_CHECK_SQL = _sql_rows([_EXCL_SPEC])
 WHOLE_MINUTE_CHECK_SQL = _sql_rows([_INT_SPEC])
 QUALITY_RULE_REPORT_SQL = _sql_rows(_COUNT_SPECS + _IMPL_SPECS + _CO_SPECS + [_SUM_SPEC, _EXCL_SPEC, _INT_SPEC, _ANOMALY_SPEC])
-ANOMALY_ROWS_SQL = f"SELECT * FROM flights WHERE {_ANOMALY_WHERE}"
-DROP_ANOMALIES_SQL = f"SELECT * FROM flights WHERE NOT coalesce({_ANOMALY_WHERE}, false)"
+ANOMALY_ROWS_SQL = f"SELECT * FROM flights WHERE {ANOMALY_WHERE_SQL}"
+DROP_ANOMALIES_SQL = f"SELECT * FROM flights WHERE NOT coalesce({ANOMALY_WHERE_SQL}, false)"
 _ROW_SPECS = _IMPL_SPECS + _CO_SPECS + [_SUM_SPEC, _EXCL_SPEC, _INT_SPEC]
 RULE_VIOLATION_ROWS_SQL = (
     "SELECT * FROM (SELECT *, list_sort(list_filter([" + ", ".join(
