@@ -5,7 +5,9 @@
     python -m tarmac run null_profile /data/ontime --out /data/reports/null_profile
 
 A job is a public function ``(spark, root) -> DataFrame`` of the ``tarmac.plans`` modules.
-``--out`` writes the result as Parquet instead of printing it.
+``--out`` writes the result as Parquet instead of printing it.  ``--work`` names
+the folder for the tables and checkpoints that a loading, merging or streaming job
+keeps; a later run with the same folder goes on from there.
 """
 
 from __future__ import annotations
@@ -45,9 +47,11 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("root", help="folder holding flights, flight_lines and flight_revisions")
+    run.add_argument("root", help="folder holding the job's tables, or the yearly CSV files")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result as Parquet here instead of printing")
+    run.add_argument("--work", help="folder for the job's own tables and checkpoints, to resume from")
+    run.add_argument("--years", help="years to load, such as 2012,2015")
     run.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
@@ -60,11 +64,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         print(f"unknown job {args.job!r}; see 'python -m tarmac list'", file=sys.stderr)
         return 2
+    options = {}
+    if args.work:
+        options["out"] = args.work
+    if args.years:
+        options["years"] = [int(y) for y in args.years.split(",")]
+    if unknown := set(options) - set(inspect.signature(available[args.job]).parameters):
+        print(f"{args.job} keeps no tables of its own" if "out" in unknown else f"{args.job} takes no years", file=sys.stderr)
+        return 2
     from pyspark.sql import SparkSession
 
     from tarmac.session import build_session
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
-    result = available[args.job](spark, args.root)
+    result = available[args.job](spark, args.root, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

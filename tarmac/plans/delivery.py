@@ -17,6 +17,7 @@ from tarmac.flights import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from tarmac.functions.dates import utc_year
 from tarmac.functions.parse import parse_timestamp_date
 from tarmac.session import work_dir
+from tarmac.sources.csv_files import stream_csv_folder
 from tarmac.sources.lines import (
     LINE_SCHEMA,
     classify_lines,
@@ -72,6 +73,20 @@ def yearly_csv_load(spark: SparkSession, root: str, out: str | None = None) -> D
     return load_lines(spark, table_path(root, "flight_lines"), f"{base}/flights", f"{base}/_checkpoint")
 
 
+def yearly_files_load(spark: SparkSession, root: str, years: Iterable[int] | None = None,
+                      out: str | None = None) -> DataFrame:
+    """Load a folder of yearly CSV files (2009.csv, 2010.csv and so on) into the typed flights table.
+
+    ``years`` chooses files; the others are not opened.  Started again with the
+    same ``out``, the job loads only files that it has not loaded yet.
+    """
+    base = out or work_dir(spark, "yearly_files_load")
+    names = "*" if years is None else "{" + ",".join(str(int(y)) for y in years) + "}"
+    stream_csv_folder(spark, f"{root.rstrip('/')}/{names}.csv", FLIGHT_SCHEMA, f"{base}/flights", f"{base}/_checkpoint",
+                      line_breaks=True)
+    return spark.read.parquet(f"{base}/flights").select(*LOADED_COLUMNS)
+
+
 def selected_years_load(spark: SparkSession, root: str, years: Iterable[int] = (2012, 2015)) -> DataFrame:
     """Lines of the chosen years' files only, parsed as the full load does.
 

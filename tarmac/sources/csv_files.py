@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.sources.lines import with_year
+from tarmac.sources.tables import ANY_AGE
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
@@ -45,10 +47,15 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def stream_csv_folder(spark: SparkSession, folder: str, schema: T.StructType, table: str,
-                      checkpoint: str, partition_by: Sequence[str] = ("year",)) -> None:
-    """Load every CSV file of ``folder`` not yet loaded into the Parquet ``table``."""
-    stream = with_year(spark.readStream.schema(schema).option("header", "true")
-                       .option("timestampFormat", "yyyy-MM-dd").option("timeZone", "UTC").csv(folder))
-    query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+                      checkpoint: str, partition_by: Sequence[str] = ("year",), line_breaks: bool = False) -> None:
+    """Load every CSV file of ``folder``, which may be a pattern, not yet loaded into the Parquet ``table``.
+
+    With ``line_breaks``, quoted text may hold line breaks; each file is then read by one task.
+    """
+    reader = spark.readStream.schema(schema).options(
+        header=True, timestampFormat="yyyy-MM-dd", timeZone="UTC", escape='"', multiLine=line_breaks, maxFileAge=ANY_AGE)
+    rows = reader.csv(folder)
+    text = {f.name: F.when(F.col(f.name) != "", F.col(f.name)) for f in schema if isinstance(f.dataType, T.StringType)}
+    query = (with_year(rows.withColumns(text)).writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .partitionBy(*partition_by).trigger(availableNow=True).start(table))
     query.awaitTermination()

@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 from tarmac.session import is_directory
 
 
+#: By default, file streams skip files a week older than the newest one they have seen.
+ANY_AGE = "36500d"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -25,7 +29,7 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     filter on its folder, since the file source needs a directory.
     """
     schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
