@@ -27,6 +27,12 @@ def utc_year(ts: Column | str) -> Column:
     return F.year(utc_date(ts))
 
 
+def utc_month(ts: Column | str) -> Column:
+    """The UTC calendar month of a timestamp as a number such as 201305, NULL for NULL."""
+    day = utc_date(ts)
+    return F.year(day) * 100 + F.month(day)
+
+
 def utc_midnight(d: Column | str) -> Column:
     """Midnight UTC of a date, as a timestamp."""
     return F.timestamp_micros(F.unix_date(_col(d)).cast("bigint") * F.lit(_MICROS_PER_DAY))

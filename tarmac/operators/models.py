@@ -107,11 +107,6 @@ def squared_error_summary(scored: DataFrame, label: str, prediction: str = "pred
     return scored.agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def evaluate(scored: DataFrame, label: str, prediction: str = "prediction") -> float | None:
-    """Root mean squared error of scored rows as a number (None when nothing was scored)."""
-    return squared_error_summary(scored, label, prediction).collect()[0]["rmse"]
-
-
 def rmse(label: Column, prediction: Column) -> Column:
     err = prediction - label
     return F.sqrt(F.avg(err * err))

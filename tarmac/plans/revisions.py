@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.flights import CLOCK_COLUMNS, FLIGHT_COLUMNS, NATURAL_KEY
-from tarmac.functions.dates import utc_year
+from tarmac.functions.dates import utc_month
 from tarmac.operators import dedup as D
 from tarmac.operators import revisions as R
 from tarmac.session import path_exists, work_dir
@@ -25,8 +25,8 @@ def revisions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flight_revisions")
 
 
-def year_of(df: DataFrame):
-    return utc_year(df["FL_DATE"])
+def month_of(df: DataFrame):
+    return utc_month(df["FL_DATE"])
 
 
 def flights_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -66,22 +66,22 @@ def merged_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def managed_flights(spark: SparkSession, root: str, base: str) -> str:
-    """The year-partitioned flights table under ``base`` that jobs may update; the first call copies flights there."""
+    """The month-partitioned flights table under ``base`` that jobs may update; the first call copies flights there."""
     table = f"{base}/flights"
     if not path_exists(spark, f"{table}/_SUCCESS"):
         df = flights(spark, root)
-        create_table(df.withColumn("year", year_of(df)), table, ["year"])
+        create_table(df.withColumn("month", month_of(df)), table, "month")
     return table
 
 
 def apply_flight_revisions(spark: SparkSession, base: str, batch: DataFrame, name: str | None = None) -> None:
     """Merge one batch of revisions into the table under ``base``."""
     apply_revisions(spark, f"{base}/flights", f"{base}/revision_log", f"{base}/_staging", batch,
-                    NATURAL_KEY, FLIGHT_COLUMNS, "year", year_of, name)
+                    NATURAL_KEY, FLIGHT_COLUMNS, "month", month_of, name)
 
 
 def flights_revision_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply the revisions to a year-partitioned flights table in place; return the table."""
+    """Apply the revisions to a month-partitioned flights table in place; return the table."""
     base = out or work_dir(spark, "revision_upsert")
     managed_flights(spark, root, base)
     apply_flight_revisions(spark, base, revisions(spark, root))

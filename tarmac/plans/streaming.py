@@ -34,7 +34,7 @@ def streaming_line_load(spark: SparkSession, root: str, out: str | None = None)
 
 
 def streaming_revision_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge each micro-batch of revisions into a year-partitioned copy of flights."""
+    """Merge each micro-batch of revisions into a month-partitioned copy of flights."""
     base = out or work_dir(spark, "revision_stream")
     RV.managed_flights(spark, root, base)
     stream = stream_table(spark, table_path(root, "flight_revisions"), FILES_PER_BATCH)

@@ -1,6 +1,6 @@
 """A Parquet table kept current by applying keyed revisions.
 
-The table is partitioned (by year for flights).  Applying a batch of revisions:
+The table is partitioned (by month for flights).  Applying a batch of revisions:
 
 1. Winners: for every key in the batch, the latest revision among the batch
    and the revisions applied before (kept in an append-only log, partitioned
@@ -27,8 +27,13 @@ from tarmac.session import checkpoint_root, path_exists
 from tarmac.sources.staged import in_partitions, replace_rows
 
 
-def create_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+def gathered(df: DataFrame, partition_col: str) -> DataFrame:
+    """``df`` with each partition's rows in few tasks, so that it gets few files; large partitions are split."""
+    return df.hint("rebalance", partition_col)
+
+
+def create_table(df: DataFrame, path: str, partition_col: str) -> None:
+    gathered(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
 
 
 def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, revisions: DataFrame,
@@ -56,7 +61,7 @@ def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, rev
 
     def merged() -> DataFrame:
         current = spark.read.parquet(table).where(in_partitions(partition_col, touched))
-        return merge(current, winners, key, [*cols, partition_col])
+        return gathered(merge(current, winners, key, [*cols, partition_col]), partition_col)
 
     if touched:
         replace_rows(spark, table, staging, batch, merged, partition_col,

@@ -25,10 +25,10 @@ def test_a_replayed_batch_restores_a_partition_lost_while_overwriting(spark, sma
         m.setattr(staged, "remove_folder", stops)
         with pytest.raises(RuntimeError):
             revisions.apply_flight_revisions(spark, base, batch, "batch-0")
-    whole = spark.read.parquet(f"{base}/flights").groupBy("year").count().collect()
-    shutil.rmtree(Path(base, "flights", "year=2013"))
+    whole = spark.read.parquet(f"{base}/flights").groupBy("month").count().collect()
+    shutil.rmtree(Path(base, "flights", "month=201305"))
     revisions.apply_flight_revisions(spark, base, batch, "batch-0")
-    assert sorted(spark.read.parquet(f"{base}/flights").groupBy("year").count().collect()) == sorted(whole)
+    assert sorted(spark.read.parquet(f"{base}/flights").groupBy("month").count().collect()) == sorted(whole)
 
 
 def test_a_replayed_batch_restores_a_lost_result_table(spark, scratch, monkeypatch):
