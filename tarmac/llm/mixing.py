@@ -89,8 +89,11 @@ def copies(docs: DataFrame, size: Column, source: str = "source", keys: Sequence
     return joined.withColumn("copies", F.floor("rate").cast("int") + extra).drop("_source", "_cut")
 
 
-def mixed(docs: DataFrame, **options) -> DataFrame:
+def mixed(docs: DataFrame, text: str = "text", source: str = "source", keys: Sequence[str] = ("doc_id",), **options) -> DataFrame:
     """The mix itself: every document of ``docs`` as often as it is taken, with the same columns."""
-    taken = copies(docs, word_count(), **options)
+    # Under other names, so that columns called like the results survive.
+    names = docs.columns
+    new = {c: f"c{i}" for i, c in enumerate(names)}
+    taken = copies(docs.toDF(*new.values()), word_count(new[text]), new[source], [new[k] for k in keys], **options)
     again = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
-    return taken.where("copies > 0").select(*[F.col(f"`{c}`") for c in docs.columns], again).drop("_copy")
+    return taken.where("copies > 0").select(*new.values(), again).drop("_copy").toDF(*names)

@@ -8,6 +8,7 @@ filter on any of them skips most files.
 
 Shards hold equal numbers of rows, at most one apart.  NULL lies in the first
 cell.  Ties on the curve are ordered by ``ties``; an empty table has no shards.
+Columns named like the results are replaced.
 """
 
 from __future__ import annotations
@@ -83,8 +84,10 @@ def sharded(df: DataFrame, by: Sequence[str], shards: int, ties: Sequence[Column
     within a partition into positions in the table.  The sorted rows are stored
     first, because a second shuffle could cut the ranges elsewhere.
     """
-    rows = df.drop("place", "shard", "slot").withColumn("place", curve(df, by))
-    order = [F.col("place"), *ties]
+    # The table's own columns travel in a struct, where their names clash with none of the job's.
+    own = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in ("place", "shard", "slot")])
+    order = ["place", *[f"tie{i}" for i in range(len(ties))]]
+    rows = df.select(own.alias("row"), curve(df, by).alias("place"), *[t.alias(f"tie{i}") for i, t in enumerate(ties)])
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = stored(rows.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")))
     parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
@@ -97,5 +100,5 @@ def sharded(df: DataFrame, by: Sequence[str], shards: int, ties: Sequence[Column
     return (
         rows.join(F.broadcast(parts), "_part").withColumn("_at", at)
         .withColumn("shard", shard).withColumn("slot", F.col("_at") - begin)
-        .drop("_part", "_at", "_first", "_before", "_all")
+        .select("row.*", "place", "shard", "slot")
     )
