@@ -7,15 +7,16 @@ shingles that either has.
 
 Candidates share a sketch: each of several hash functions picks the smallest
 shingles of a text, and they count in the order of the text.  Texts with equal
-sketches form a group.  A group is never paired out: its members are aligned
-with one of them, the one that lies in the largest groups, which is the least
-edited of many copies.
+sketches form a group.  At a similarity of 0.8, texts share none of the 16
+sketches about once in 100,000 pairs, and once in 3,500 if they have only five
+shingles.
 
-The first pass uses short sketches: at a similarity of 0.8, texts share none of
-16 about once in 100,000 pairs.  Where members of a group do not match the one
-they were aligned with, all its texts get a second pass with longer sketches,
-which part groups of loosely similar texts and still bring together 97 in 100 pairs
-at a similarity of 0.8, and more above.
+First the members of a group are aligned with one of them, the one that lies in
+the largest groups, which is the least edited of many copies.  That links most
+groups as a whole.  In the others, such as chains of edits and filled-in
+templates, every two members that are not linked yet are compared: their common
+shingles are counted, and where these suffice, the texts are aligned.  Large
+groups are cut into blocks, and each two blocks are a task of their own.
 
 Equal texts are one text from the start.  Linked texts form a class; a text
 without words is alike only to equal ones.  All tables that grow with the
@@ -39,9 +40,11 @@ from tarmac.llm.word_ids import SPACED, mixed, runs, word_ids
 
 WIDTH = 5
 LEAST = 0.8
-#: Sketches of a text, and shingles in each, in the first and in the second pass.
-FIRST = (16, 3)
-SECOND = (32, 10)
+#: Sketches of a text, and shingles in each.
+SKETCHES = (16, 3)
+#: About so many texts, and bytes of text, of a group form a block.
+BLOCK_TEXTS = 500
+BLOCK_BYTES = 16_000_000
 #: Up to so many texts in groups, their keys (16 bytes each) are sent to every task that reads the documents.
 BROADCAST_KEYS = 1_000_000
 #: Bits of a sketch value that hold the shingle's position.
@@ -136,16 +139,18 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST) -> float:
     return found if found >= least - 1e-12 else 0.0
 
 
+def cut(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The labelled shingles of each text."""
+    for start, end in runs(texts):
+        value, sizes = shingles(texts[start:end])
+        yield from np.split(value, np.cumsum(sizes)[:-1])
+
+
 @F.pandas_udf(DoubleType())
 def aligned(left: pd.Series, right: pd.Series) -> pd.Series:
     """``similarity`` of two text columns."""
-    def cut(column: pd.Series) -> Iterator[np.ndarray]:
-        texts = pa.array(column, pa.string())
-        for start, end in runs(texts):
-            value, sizes = shingles(texts[start:end])
-            yield from np.split(value, np.cumsum(sizes)[:-1])
-
-    return pd.Series([similarity(a, b) for a, b in zip(cut(left), cut(right))], dtype=float)
+    both = zip(cut(pa.array(left, pa.string())), cut(pa.array(right, pa.string())))
+    return pd.Series([similarity(a, b) for a, b in both], dtype=float)
 
 
 def text_key(text: str | Column = "text") -> Column:
@@ -183,22 +188,78 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(both.select("key", "hub", aligned("left", "right").alias("similarity")).where("similarity > 0").select("key", "hub"))
 
 
+def compared(part: pa.Table) -> pa.Table:
+    """Links (key, hub) that connect all near duplicates between two blocks of a group, or within one.
+
+    Rows with equal ``label`` are linked already.
+    """
+    part = part.combine_chunks()
+    own, low, high = (part[c].to_numpy() for c in ("own", "low", "high"))
+    texts = list(cut(part["text"].chunk(0)))
+    sizes = np.array([len(t) for t in texts])
+    label = np.unique(part["label"].to_numpy(), return_inverse=True)[1]
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    found: list[tuple[int, int]] = []
+    if len(left) and len(right):
+        number = np.split(np.unique(np.concatenate(texts), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+        there = np.concatenate([number[j] for j in right])
+        begin = np.cumsum(sizes[right]) - sizes[right]
+        mark = np.zeros(sizes.sum(), np.int32)
+        for i in left.tolist():
+            if (label[right] == label[i]).all():
+                continue
+            mark[number[i]] = 1
+            common = np.add.reduceat(mark[there], begin)
+            mark[number[i]] = 0
+            share = common / (sizes[i] + sizes[right] - common)
+            near = np.flatnonzero((share >= LEAST - 1e-9) & (label[right] != label[i]))
+            for j in right[near[np.argsort(-share[near])]].tolist():
+                if label[i] != label[j] and similarity(texts[i], texts[j]):
+                    found.append((i, j))
+                    label[label == label[j]] = label[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"key": part["key"].take(pa.array(a)), "hub": part["key"].take(pa.array(b))})
+
+
+def rest(members: DataFrame, linked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (key, hub) in the groups that ``linked``, the links with their hubs, leaves in pieces."""
+    label = linked.groupBy("key").agg(F.min("hub").alias("label"))
+    label = texts.select("key", F.octet_length("text").alias("bytes")).join(label, "key", "left").select(
+        "key", "bytes", F.xxhash64(F.coalesce("label", "key")).alias("label"))
+    members = stored(members.select("sketch", "key").join(label, "key"))
+    pieces = members.groupBy("sketch").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("size"), F.bit_xor(F.xxhash64("key")).alias("same"),
+        F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    # Copies of a text share many sketches: of groups with the same members, one is enough.
+    pieces = pieces.groupBy("n", "size", "same").agg(F.min("sketch").alias("sketch"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_BYTES)).cast("int")
+    dealt = members.join(pieces.select("sketch", blocks.alias("blocks")), "sketch").withColumn(
+        "own", F.pmod(F.hash("key"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "sketch", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key", "label")
+    return stored(dealt.join(texts, "key").groupBy("sketch", "low", "high").applyInArrow(compared, "key binary, hub binary").distinct())
+
+
 def links(docs: DataFrame) -> DataFrame:
     """Pairs (a, b) of keys of near-duplicate texts, from rows (key, text)."""
-    members = groups(docs, *FIRST)
+    members = groups(docs, *SKETCHES)
     grouped = stored(members.select("key").distinct())
     if grouped.count() <= BROADCAST_KEYS:
         grouped = F.broadcast(grouped)
     texts = stored(docs.join(grouped, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
     members = with_hubs(members)
-    first = similar(members.select("key", "hub").distinct(), texts)
+    linked = similar(members.select("key", "hub").distinct(), texts)
+    return linked.union(rest(members, linked, texts)).toDF("a", "b")
+
 
-    unlike = members.join(first, ["key", "hub"], "left_anti").select("sketch").distinct()
-    open_ = stored(members.join(unlike, "sketch", "left_semi").select("key", "hub").distinct())
-    again = open_.select("key").union(open_.select("hub")).distinct()
-    pairs = with_hubs(groups(texts.join(again, "key", "left_semi").select("key", "text"), *SECOND)).select("key", "hub").distinct()
-    second = similar(pairs.join(first, ["key", "hub"], "left_anti"), texts)
-    return first.union(second).toDF("a", "b")
+def unsized(df: DataFrame) -> DataFrame:
+    """``df`` without the planner's estimate of its size.
+
+    Each join multiplies the estimates, also over stored rows, so that in a long
+    loop the number itself grows until it cannot be computed.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.toJavaRDD(), df._jdf.schema()), spark)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -214,7 +275,7 @@ def components(edges: DataFrame) -> DataFrame:
         near = both.join(of_b, "b").groupBy(F.col("a").alias("key")).agg(F.min("next").alias("near"))
         step = roots.join(near, "key").select("key", "root", F.least("root", "near").alias("near"))
         jump = roots.select(F.col("key").alias("near"), F.col("root").alias("far"))
-        new = stored(step.join(jump, "near").select("key", F.least("near", "far").alias("new"), "root"))
+        new = unsized(stored(step.join(jump, "near").select("key", F.least("near", "far").alias("new"), "root")))
         changed = not new.where("new != root").isEmpty()
         roots = new.select("key", F.col("new").alias("root"))
         if not changed:
