@@ -9,7 +9,7 @@ A text ends with an end token, which also stands before its first word.  So each
 token of a text is a context once and predicted once, and the denominators can
 be looked up with the predicted words: everything that concerns a word w lies in
 one shard of the model.  Words that the training texts lack share the weight of
-the words seen once.
+the words seen once, divided by an estimate of how many such words there are.
 
 The model grows with the corpus, so no task holds all of it.  Tokens are dealt
 out by word into shards of bounded size; words too frequent for one shard are
@@ -103,9 +103,9 @@ class Trie:
     """Words with their counts, and below each word the contexts seen before it with a quantised score."""
 
     def __init__(self, counts: np.ndarray, owner: np.ndarray, contexts: np.ndarray, together: np.ndarray,
-                 tokens: int, rare: int) -> None:
+                 tokens: int, rare: int, unseen: float) -> None:
         """``owner`` tells to which word each of the sorted ``contexts`` belongs; ``together`` counts the pairs."""
-        share = np.where(counts > 0, counts, max(rare, 1)) / (tokens + max(rare, 1))
+        share = np.where(counts > 0, counts, max(rare, 1) / unseen) / (tokens + max(rare, 1))
         self.alone = np.log10(STRENGTH * share)
         self.divisor = np.log10(counts + STRENGTH)
         self.contexts = Sorted(owner.astype(np.uint64) << np.uint64(32) | contexts, 32)
@@ -218,7 +218,12 @@ def deal(docs: DataFrame, shards: int, hot: np.ndarray) -> DataFrame:
 SUMS = "run long, info binary, doc binary, known binary, base binary, score binary"
 
 
-def looked_up(part: pa.Table, tokens: int, rare: int, hot: dict[int, int]) -> pa.Table:
+def unseen_words(once: int, twice: int) -> float:
+    """Chao's estimate of how many words a sample lacks, from the numbers of words seen once and twice; 1 at least."""
+    return max(once * (once - 1) / (2 * (twice + 1)), 1.0)
+
+
+def looked_up(part: pa.Table, tokens: int, rare: int, unseen: float, hot: dict[int, int]) -> pa.Table:
     """Builds the trie of one shard and adds up what each run's texts have in it."""
     read = {c: [np.frombuffer(x, kind) for x in part[c].to_pylist()] for c, kind in PARTS.items()}
     n = np.concatenate(read["n"]).astype(np.int64)
@@ -234,7 +239,7 @@ def looked_up(part: pa.Table, tokens: int, rare: int, hot: dict[int, int]) -> pa
         counts = np.array([hot.get(x, k) for x, k in zip(words.tolist(), counts.tolist())])
     owner, together = (np.cumsum(new_word) - 1)[pair], np.add.reduceat(seen, pair)
     known = together > 0
-    trie = Trie(counts, owner[known], c[pair][known], together[known], tokens, rare)
+    trie = Trie(counts, owner[known], c[pair][known], together[known], tokens, rare, unseen)
     back = np.empty(len(order), np.int64)  # from entries to pairs
     back[order] = np.repeat(np.arange(len(pair)), np.diff(np.r_[pair, len(order)]))
     value, count = trie.score(owner, c[pair])[back], counts[owner[back]]
@@ -274,12 +279,13 @@ def scored(docs: DataFrame, train: Column, keep: Sequence[str], text: str = "tex
         F.struct(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)]).alias("row"),
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     counts = stored(word_counts(rows.select("text", "train")))
-    tokens, kinds, rare = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count(F.when(F.col("n") == 1, 1))).first()
+    tokens, kinds, rare, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), *[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2)]).first()
+    unseen = unseen_words(rare, twice)
     shards = max(1, -(-tokens // SHARD_TOKENS))
     # At most 4 words for each shard are that frequent.
     hot = {r.word % 2**64: r.n for r in counts.where(F.col("n") > SHARD_TOKENS // 4).collect()}
     sums = deal(rows, shards, np.array(sorted(hot), np.uint64)).groupBy("shard").applyInArrow(
-        lambda part: looked_up(part, tokens, rare, hot), SUMS)
+        lambda part: looked_up(part, tokens, rare, unseen, hot), SUMS)
     row = rows.schema["row"].dataType.simpleString()
     sums = sums.groupBy("run").applyInArrow(put_together, f"row {row}, n_tokens long, known long, base double, score double")
     every = float(np.log10(tokens + 0.1 * (kinds + 1)))
