@@ -2,8 +2,8 @@
 
 For each host, a line's share is the number of the host's pages that hold it
 over the number of its pages.  Lines above the limit are boilerplate, such as
-menus and footers, and are taken out of every page of that host.  Hosts with
-few pages keep all lines, since nearly every line is frequent there.
+menus and footers, and are taken out of every page of that host.  A line must
+stand on three pages at least: on fewer, it may be there by chance.
 
 Pages send hashes of their distinct lines into one count by host and line, which
 is summed before the shuffle.  A host has few lines above a limit r: at most
@@ -36,8 +36,11 @@ def text_lines(html: Column) -> Column:
     return F.filter(lines, lambda x: x != "")
 
 
-def cleaned(pages: DataFrame, host: Column, lines: Column, most: float = 0.3, least_pages: int = 10) -> DataFrame:
-    """``pages`` with host, n_lines, n_dropped and ``text``, the lines that its site does not repeat."""
+def cleaned(pages: DataFrame, host: Column, lines: Column, most: float = 0.3, least: int = 3) -> DataFrame:
+    """``pages`` with host, n_lines, n_dropped and ``text``, the lines that its site does not repeat.
+
+    A repeated line stands on ``least`` pages or more and on over ``most`` of the site's pages.
+    """
     rows = pages.drop("host", "n_lines", "n_dropped", "text", "_lines", "_host", "_common")
     rows = rows.withColumns({"host": F.coalesce(host, F.lit("")), "_lines": lines})
     hashes = F.array_distinct(F.transform("_lines", lambda x: F.xxhash64(x)))
@@ -45,8 +48,8 @@ def cleaned(pages: DataFrame, host: Column, lines: Column, most: float = 0.3, le
     seen = rows.select("host", F.explode(F.concat(hashes, F.array(F.lit(None).cast("long")))).alias("line"))
     counts = seen.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
     counts = stored(counts.where("n > 1 OR line IS NULL"))
-    sites = counts.where("line IS NULL").select("host", F.col("n").alias("pages")).where(F.col("pages") >= least_pages)
-    common = counts.where("line IS NOT NULL").join(sites, "host").where(F.col("n") > most * F.col("pages"))
+    sites = counts.where("line IS NULL").select("host", F.col("n").alias("pages"))
+    common = counts.where("line IS NOT NULL").join(sites, "host").where((F.col("n") >= least) & (F.col("n") > most * F.col("pages")))
     common = stored(common.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_common")))
     total = common.agg(F.coalesce(F.sum(F.size("_common")), F.lit(0))).first()[0]
     if total <= BROADCAST_LINES:
