@@ -43,8 +43,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def word_ids(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all words of a column, in order, and how many words each row has.  NULL has none."""
+def word_ids(texts: pa.Array, inside: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words of a column, in order, and how many words each row has.  NULL has none.
+
+    Without ``fold``, A-Z stay as they are.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -61,7 +64,7 @@ def word_ids(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarra
     begin, end = np.flatnonzero(word & first), np.flatnonzero(word & last)
     size = 1 << max(RUN_BYTES, len(body)).bit_length()
     up, down = _powers(size)
-    total = np.cumsum(_LOWER[body].astype(np.uint64) * up[: len(body)], dtype=np.uint64)
+    total = np.cumsum((_LOWER[body] if fold else body).astype(np.uint64) * up[: len(body)], dtype=np.uint64)
     value = total[end] - np.where(begin > 0, total[begin - 1], 0).astype(np.uint64)
     numbers = mixed(value * down[begin] ^ (end - begin).astype(np.uint64) << np.uint64(56))
     return numbers, np.diff(np.searchsorted(begin, at))
