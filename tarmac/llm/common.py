@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import checkpoint_root
+from tarmac.session import checkpoint_root, work_dir
 from tarmac.sources.tables import table_path
 
 #: A word: a run of characters other than ASCII white space.
@@ -37,3 +37,22 @@ def stored(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder.
+
+    Unlike ``stored`` rows it takes little room, and joins deal it out anew, so
+    that they can split a key with very many rows.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def release(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that no DataFrame refers to any more.
+
+    It does so when the driver's memory is cleaned, which can be rare in a driver
+    with little to do.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontaminate, lines, mixing, near_dups, ngram, passages, quality_model, rules, secret_spans, shards, urls
+from tarmac.llm import decontaminate, lines, mixing, near_dups, ngram, passages, quality_model, ranked_search, rules, secret_spans, shards, urls
 from tarmac.llm.common import filled, load
 
 URL_RULES = (
@@ -116,3 +116,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 13 words or more that an earlier one holds, as counts and a digest."""
     rows = passages.without_repeats(load(spark, root, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(load(spark, root, "documents"), load(spark, root, "benchmark"))

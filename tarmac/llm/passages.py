@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.common import WORD, stored
+from tarmac.llm.common import WORD, release, stored
 from tarmac.llm.word_ids import SPACED, mixed, runs, word_ids
 
 WIDTH = 13
@@ -84,7 +84,7 @@ def signed(x: np.ndarray) -> pa.Array:
 
 
 def several(rows: DataFrame) -> DataFrame:
-    """Rows (row, gram) for the grams that two documents or more have, from rows (row, text).
+    """Rows (row, grams): the grams of each document that another one has too, from rows (row, text).
 
     Grams that a task finds in several documents are known to be shared.  It sends
     one of these documents to the gram's group, as a sign for others, and deals out
@@ -111,11 +111,12 @@ def several(rows: DataFrame) -> DataFrame:
 
     sent = rows.select("row", "text").mapInArrow(send, "gram long, apart long, row long, shared boolean")
     groups = sent.groupBy("gram", "apart").agg(F.collect_list("row").alias("rows"), F.bool_or("shared").alias("shared"))
-    return stored(groups.where("shared OR size(rows) > 1").select(F.explode("rows").alias("row"), "gram"))
+    pairs = groups.where("shared OR size(rows) > 1").select(F.explode("rows").alias("row"), "gram")
+    return stored(pairs.groupBy("row").agg(F.collect_list("gram").alias("grams")))
 
 
 def dealt(rows: DataFrame, grams: DataFrame, large: dict[int, int]) -> DataFrame:
-    """The stretches under shared ``grams``, from rows (row, id, text).
+    """The stretches under the shared ``grams`` of each document, from rows (row, id, text).
 
     ``large`` has the number of tasks for the grams that are dealt out by window.
     """
@@ -159,8 +160,7 @@ def dealt(rows: DataFrame, grams: DataFrame, large: dict[int, int]) -> DataFrame
                     pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(body)]),
                 ], ["gram", "pieces", "piece", "row", "id", "at", "words"])
 
-    lists = grams.groupBy("row").agg(F.collect_list("gram").alias("grams"))
-    return rows.select("row", "id", "text").join(lists, "row").mapInArrow(
+    return rows.select("row", "id", "text").join(grams, "row").mapInArrow(
         cut, "gram long, pieces int, piece int, row long, id long, at array<int>, words binary")
 
 
@@ -209,13 +209,20 @@ class Index:
         self.before = np.r_[0, np.cumsum(np.bincount(symbols, minlength=kinds))]
         self.tree = WaveletTree(symbols[self.suffixes - 1], kinds)
 
-    def search(self, symbols: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of suffixes that start with each window, found from its last symbol to its first."""
-        low, high = np.zeros(len(begin), np.int64), np.full(len(begin), len(self.suffixes))
-        for k in range(WIDTH - 1, -1, -1):
-            symbol = symbols[begin + k]
+    def search(self, symbols: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows that the sequence holds more than once, and the range of suffixes that start with each.
+
+        A window is followed from its last symbol to its first, as long as it has company.
+        """
+        last = symbols[begin + WIDTH - 1]
+        asked, low, high = np.arange(len(begin)), self.before[last], self.before[last + 1]
+        for k in range(WIDTH - 2, -1, -1):
+            more = high - low > 1
+            asked, low, high = asked[more], low[more], high[more]
+            symbol = symbols[begin[asked] + k]
             low, high = (self.before[symbol] + self.tree.rank(symbol, x) for x in (low, high))
-        return low, high
+        more = high - low > 1
+        return asked[more], low[more], high[more]
 
 
 def matched(shard: pa.Table) -> pa.Table:
@@ -226,32 +233,41 @@ def matched(shard: pa.Table) -> pa.Table:
     offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1] // WORD_BYTES
     body = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] * WORD_BYTES : offsets[-1] * WORD_BYTES].reshape(-1, WORD_BYTES)
     sizes = np.diff(offsets)
-    # A symbol for each word of the shard; a 0 ends each stretch.
     numbers = np.zeros((len(body), 8), np.uint8)
     numbers[:, :WORD_BYTES] = body
-    kinds, codes = np.unique(numbers.view(np.uint64).ravel(), return_inverse=True)
-    first = np.cumsum(sizes + 1) - sizes - 1
-    symbols = np.zeros(len(codes) + len(sizes), np.int64)
-    symbols[np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(codes))] = codes + 1
+    numbers = numbers.view(np.uint64).ravel()
+    # Copies of a stretch enter the index once, for their earliest holder.
+    begin = np.cumsum(sizes) - sizes
+    place = np.arange(len(numbers)) - np.repeat(begin, sizes)
+    content = np.add.reduceat(mixed(numbers + mixed(place.astype(np.uint64) + np.uint64(1))), begin)
+    _, one, same = np.unique(content, return_index=True, return_inverse=True)
+    holder = np.full(len(one), LAST)
+    np.minimum.at(holder, same, own)
+
+    # A symbol for each word; a 0 ends each stretch.
+    size = sizes[one]
+    first = np.cumsum(size + 1) - size - 1
+    source = np.repeat(begin[one] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    kinds, codes = np.unique(numbers[source], return_inverse=True)
+    symbols = np.zeros(len(codes) + len(size), np.int64)
+    symbols[np.repeat(first - (np.cumsum(size) - size), size) + np.arange(len(codes))] = codes + 1
     index = Index(symbols, len(kinds) + 1)
-    holder = np.repeat(own, sizes + 1)[index.suffixes]
+
+    n = size - WIDTH + 1
+    window = np.cumsum(n) - n
+    earliest = np.repeat(holder, n)
+    asked, low, high = index.search(symbols, np.repeat(first - window, n) + np.arange(n.sum()))
+    if len(asked):
+        # Ranges of different windows do not overlap, so one pass finds the earliest holder in each.
+        low, at, back = np.unique(low, return_index=True, return_inverse=True)
+        ranges = np.column_stack([low, high[at]]).ravel()
+        earliest[asked] = np.minimum.reduceat(np.r_[np.repeat(holder, size + 1)[index.suffixes], LAST], ranges)[::2][back]
 
     asks = np.flatnonzero(shard["row"].is_valid().to_numpy())
-    n = sizes[asks] - WIDTH + 1
+    n = n[same[asks]]
     query = np.repeat(asks, n)
     step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    low, high = index.search(symbols, first[query] + step)
-    # Ranges of different windows do not overlap, so one pass finds the earliest holder in each.
-    begin, back = np.unique(low, return_inverse=True)
-    earliest = np.minimum.reduceat(holder, begin)
-    end = np.zeros(len(begin), np.int64)
-    end[back] = high
-    gaps = np.flatnonzero(end < np.r_[begin[1:], len(holder)])
-    if len(gaps):
-        both = np.column_stack([begin[gaps], end[gaps]]).ravel()
-        earliest[gaps] = np.minimum.reduceat(np.r_[holder, LAST], both)[::2]
-    hit = earliest[back] < own[query]
-
+    hit = earliest[window[same[query]] + step] < own[query]
     query, step = query[hit], step[hit]
     new = np.flatnonzero(np.r_[True, (query[1:] != query[:-1]) | (np.diff(step) != 1)][: len(query)])
     length = np.diff(np.r_[new, len(query)]) + WIDTH - 1
@@ -269,8 +285,9 @@ def matched(shard: pa.Table) -> pa.Table:
 def spans(rows: DataFrame) -> DataFrame:
     """Rows (row, spans): the words of each document that go, from rows (row, id, text)."""
     grams = several(rows)
-    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    total = grams.count()
+    release(rows.sparkSession)
+    total = grams.agg(F.coalesce(F.sum(F.size("grams")), F.lit(0))).first()[0]
+    counts = grams.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     # One number for every SHARD_STRETCHES stretches at most.
     large = {g: -(-n // SHARD_STRETCHES) + 1 for g, n in counts.where(F.col("n") > SHARD_STRETCHES).collect()}
     parts = dealt(rows, grams, large)
@@ -311,7 +328,9 @@ def without_repeats(docs: DataFrame, text: str = "text", order: str = "doc_id")
                 [batch["others"], pa.array(kept, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64())],
                 ["others", "kept", "n_words", "n_removed"])
 
-    joined = rows.drop("id").join(stored(spans(rows.drop("others"))), "row", "left").select("text", "others", "spans")
+    found = stored(spans(rows.drop("others")))
+    release(docs.sparkSession)
+    joined = rows.drop("id").join(found, "row", "left").select("text", "others", "spans")
     schema = T.StructType([T.StructField("others", rows.schema["others"].dataType), T.StructField("kept", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     left = joined.mapInArrow(keep, schema)
