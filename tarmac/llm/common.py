@@ -55,4 +55,6 @@ def release(spark: SparkSession) -> None:
     It does so when the driver's memory is cleaned, which can be rare in a driver
     with little to do.
     """
+    # A small query takes the place of the last one, whose files the session still holds.
+    spark.range(1).count()
     spark.sparkContext._jvm.System.gc()

@@ -285,11 +285,12 @@ def matched(shard: pa.Table) -> pa.Table:
 def spans(rows: DataFrame) -> DataFrame:
     """Rows (row, spans): the words of each document that go, from rows (row, id, text)."""
     grams = several(rows)
-    release(rows.sparkSession)
     total = grams.agg(F.coalesce(F.sum(F.size("grams")), F.lit(0))).first()[0]
     counts = grams.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     # One number for every SHARD_STRETCHES stretches at most.
     large = {g: -(-n // SHARD_STRETCHES) + 1 for g, n in counts.where(F.col("n") > SHARD_STRETCHES).collect()}
+    del counts
+    release(rows.sparkSession)
     parts = dealt(rows, grams, large)
     if large:
         first = parts.where("pieces > 1").groupBy("gram", "pieces", "words").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
