@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,4 +58,6 @@ def release(spark: SparkSession) -> None:
     """
     # A small query takes the place of the last one, whose files the session still holds.
     spark.range(1).count()
+    # Python tells the driver only once a second which DataFrames it has let go.
+    time.sleep(2)
     spark.sparkContext._jvm.System.gc()
