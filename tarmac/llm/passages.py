@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.common import WORD, release, stored
+from tarmac.llm.common import WORD, release, written
 from tarmac.llm.word_ids import SPACED, mixed, runs, word_ids
 
 WIDTH = 13
@@ -112,7 +112,7 @@ def several(rows: DataFrame) -> DataFrame:
     sent = rows.select("row", "text").mapInArrow(send, "gram long, apart long, row long, shared boolean")
     groups = sent.groupBy("gram", "apart").agg(F.collect_list("row").alias("rows"), F.bool_or("shared").alias("shared"))
     pairs = groups.where("shared OR size(rows) > 1").select(F.explode("rows").alias("row"), "gram")
-    return stored(pairs.groupBy("row").agg(F.collect_list("gram").alias("grams")))
+    return written(pairs.groupBy("row").agg(F.collect_list("gram").alias("grams")), "passages")
 
 
 def dealt(rows: DataFrame, grams: DataFrame, large: dict[int, int]) -> DataFrame:
@@ -329,7 +329,7 @@ def without_repeats(docs: DataFrame, text: str = "text", order: str = "doc_id")
                 [batch["others"], pa.array(kept, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64())],
                 ["others", "kept", "n_words", "n_removed"])
 
-    found = stored(spans(rows.drop("others")))
+    found = written(spans(rows.drop("others")), "passages")
     release(docs.sparkSession)
     joined = rows.drop("id").join(found, "row", "left").select("text", "others", "spans")
     schema = T.StructType([T.StructField("others", rows.schema["others"].dataType), T.StructField("kept", T.StringType()),
