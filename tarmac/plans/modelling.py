@@ -30,7 +30,7 @@ from tarmac.operators import models as M
 from tarmac.operators.sampling import draw
 from tarmac.plans.profile import takeoff_cohort_of
 from tarmac.plans.sampling import split_frames
-from tarmac.session import lasting_root, path_exists, work_dir
+from tarmac.session import lasting_root, make_marker, path_exists, work_dir
 from tarmac.sources.run_log import log_run
 from tarmac.sources.tables import read_table
 
@@ -73,6 +73,12 @@ def usable_rows():
     return cond
 
 
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save the model, and last a marker, without which a half-saved model would look whole."""
+    model.write().overwrite().save(path)
+    make_marker(spark, f"{path}/_SUCCESS")
+
+
 def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on toy, save the pipeline model, append the run to the log; returns model and run row."""
     frames = split_frames(spark, root)
@@ -81,7 +87,7 @@ def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, Data
     try:
         model = pipeline().fit(toy)
         home = model_home(spark, root)
-        model.write().overwrite().save(f"{home}/delay_model")
+        save_model(spark, model, f"{home}/delay_model")
         n_train = toy.where(usable_rows()).count()
     finally:
         cached.unpersist()
@@ -101,7 +107,7 @@ def fit_delay_model(spark: SparkSession, root: str) -> tuple[PipelineModel, Data
 def saved_model(spark: SparkSession, root: str) -> PipelineModel:
     """The saved delay model, trained first if none was saved yet."""
     path = f"{model_home(spark, root)}/delay_model"
-    if not path_exists(spark, f"{path}/metadata"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         fit_delay_model(spark, root)
     return PipelineModel.load(path)
 
@@ -159,7 +165,7 @@ def tune(spark: SparkSession, root: str) -> DataFrame:
     finally:
         cached.unpersist()
     home = model_home(spark, root)
-    cv.bestModel.write().overwrite().save(f"{home}/tuned_model")
+    save_model(spark, cv.bestModel, f"{home}/tuned_model")
     report = spark.createDataFrame(M.tuning_report(cv, TUNING_GRID), TUNING_SCHEMA)
     report.coalesce(1).write.mode("overwrite").parquet(f"{home}/tuning_report")
     return spark.read.parquet(f"{home}/tuning_report")
@@ -173,7 +179,7 @@ def delay_model_tuning(spark: SparkSession, root: str) -> DataFrame:
 def tuned_model(spark: SparkSession, root: str) -> tuple[PipelineModel, tuple]:
     """The kept refit of the best grid point and its report row; tunes first if none is kept."""
     home = model_home(spark, root)
-    if not (path_exists(spark, f"{home}/tuned_model/metadata") and path_exists(spark, f"{home}/tuning_report")):
+    if not (path_exists(spark, f"{home}/tuned_model/_SUCCESS") and path_exists(spark, f"{home}/tuning_report")):
         tune(spark, root)
     best = spark.read.parquet(f"{home}/tuning_report").where(F.col("best")).collect()[0]
     return PipelineModel.load(f"{home}/tuned_model"), (best["elastic_net"], best["reg"])

@@ -74,10 +74,10 @@ def managed_flights(spark: SparkSession, root: str, base: str) -> str:
     return table
 
 
-def apply_flight_revisions(spark: SparkSession, base: str, batch: DataFrame, name: str | None = None) -> None:
+def apply_flight_revisions(spark: SparkSession, base: str, batch: DataFrame) -> None:
     """Merge one batch of revisions into the table under ``base``."""
     apply_revisions(spark, f"{base}/flights", f"{base}/revision_log", f"{base}/_staging", batch,
-                    NATURAL_KEY, FLIGHT_COLUMNS, "month", month_of, name)
+                    NATURAL_KEY, FLIGHT_COLUMNS, "month", month_of)
 
 
 def flights_revision_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def streaming_revision_upsert(spark: SparkSession, root: str, out: str | None =
     base = out or work_dir(spark, "revision_stream")
     RV.managed_flights(spark, root, base)
     stream = stream_table(spark, table_path(root, "flight_revisions"), FILES_PER_BATCH)
-    writer = stream.writeStream.foreachBatch(foreach_batch(lambda b, i: RV.apply_flight_revisions(spark, base, b, f"batch-{i}")))
+    writer = stream.writeStream.foreachBatch(foreach_batch(lambda b, _: RV.apply_flight_revisions(spark, base, b)))
     run_available(writer, f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/flights").select(*FLIGHT_COLUMNS)
 
@@ -51,8 +51,8 @@ def streaming_carrier_delay(spark: SparkSession, root: str, out: str | None = No
     """Per-carrier delay statistics, updated per micro-batch from checkpointed state."""
     base = out or work_dir(spark, "carrier_stream")
     stats = group_stats(_flights_stream(spark, root), "OP_CARRIER", LABEL)
-    upsert = foreach_batch(lambda b, i: upsert_groups(spark, f"{base}/result", f"{base}/_staging", b,
-                                                      ["OP_CARRIER"], batch=i))
+    upsert = foreach_batch(lambda b, _: upsert_groups(spark, f"{base}/result", f"{base}/_staging", b,
+                                                      ["OP_CARRIER"]))
     run_available(stats.writeStream.outputMode("update").foreachBatch(upsert), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/result")
 
@@ -62,9 +62,9 @@ def streaming_daily_carrier_delay(spark: SparkSession, root: str, out: str | Non
     base = out or work_dir(spark, "daily_stream")
     daily = daily_summary(_flights_stream(spark, root))
 
-    def upsert(batch: DataFrame, i: int) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         upsert_groups(spark, f"{base}/result", f"{base}/_staging",
-                      batch.withColumn("year", F.year("flight_date")), ["flight_date", "OP_CARRIER"], "year", batch=i)
+                      batch.withColumn("year", F.year("flight_date")), ["flight_date", "OP_CARRIER"], "year")
 
     run_available(daily.writeStream.outputMode("update").foreachBatch(foreach_batch(upsert)),
                   f"{base}/_checkpoint")
@@ -80,12 +80,12 @@ def streaming_quality_counts(spark: SparkSession, root: str, out: str | None = N
         aggs += [F.count_if(r.checked).alias(f"c{i}"), F.count_if(r.observed).alias(f"o{i}")]
     totals = _flights_stream(spark, root).agg(*aggs)
 
-    def write(batch: DataFrame, i: int) -> None:
+    def write(batch: DataFrame, _: int) -> None:
         rows = F.inline(F.array(*[
             F.struct(F.lit(r.name).alias("rule"), F.col(f"c{i}").alias("checked"), F.col(f"o{i}").alias("observed"))
             for i, r in enumerate(rules)
         ]))
-        upsert_groups(spark, f"{base}/result", f"{base}/_staging", batch.select(rows), ["rule"], batch=i)
+        upsert_groups(spark, f"{base}/result", f"{base}/_staging", batch.select(rows), ["rule"])
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(foreach_batch(write)),
                   f"{base}/_checkpoint")

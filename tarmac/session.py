@@ -83,8 +83,14 @@ def folders_in(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller made."""
+    """Delete a folder or file that the caller made."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

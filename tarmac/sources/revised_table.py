@@ -9,10 +9,10 @@ The table is partitioned (by month for flights).  Applying a batch of revisions:
 2. Only the partitions holding those keys are rewritten: their current rows
    minus the revised keys plus the winners are staged in full, and then
    replace those partitions.  Other partitions are not read or written.
-3. The batch is appended to the log, and the staged copy goes.
 
-A batch that is replayed after a stop during the overwrite repeats it from the
-staged copy; see ``staged``.
+The batch enters the log before the table changes, so a revision once seen is
+never forgotten.  Applying it again changes nothing, and an overwrite that was
+stopped is finished before the next batch is merged; see ``staged``.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.operators.revisions import latest, merge
-from tarmac.session import checkpoint_root, path_exists
+from tarmac.session import checkpoint_root, make_marker, path_exists
 from tarmac.sources.staged import in_partitions, replace_rows
 
 
@@ -33,16 +32,15 @@ def gathered(df: DataFrame, partition_col: str) -> DataFrame:
 
 
 def create_table(df: DataFrame, path: str, partition_col: str) -> None:
-    gathered(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    """Write ``df`` as a partitioned table, and last its marker; if an earlier run stopped halfway, this completes it."""
+    gathered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    make_marker(df.sparkSession, f"{path}/_SUCCESS")
 
 
 def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, revisions: DataFrame,
                     key: Sequence[str], cols: Sequence[str], partition_col: str,
-                    partition_of, batch: str | None = None) -> None:
-    """Merge ``revisions`` into ``table``; ``partition_of(df)`` gives the partition column.
-
-    ``batch`` names the batch in every replay; by default a hash of its rows does.
-    """
+                    partition_of) -> None:
+    """Merge ``revisions`` into ``table``; ``partition_of(df)`` gives the partition column."""
     key = list(key)
     incoming = revisions.withColumn(partition_col, partition_of(revisions)).persist()
     # The partitions a batch can touch: a key never changes partition.
@@ -56,14 +54,12 @@ def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, rev
     # Cut the lineage once: the winners are read by the merge and the write.
     checkpoint_root(spark)
     winners = latest(pool, key, cols=[*cols, partition_col]).checkpoint(eager=True)
-    if batch is None:
-        batch = "rows-" + str(incoming.agg(F.sum(F.xxhash64(*incoming.columns).cast("decimal(38,0)"))).first()[0])
 
     def merged() -> DataFrame:
         current = spark.read.parquet(table).where(in_partitions(partition_col, touched))
         return gathered(merge(current, winners, key, [*cols, partition_col]), partition_col)
 
     if touched:
-        replace_rows(spark, table, staging, batch, merged, partition_col,
-                     then=lambda: incoming.write.mode("append").partitionBy(partition_col).parquet(log))
+        incoming.write.mode("append").partitionBy(partition_col).parquet(log)
+        replace_rows(spark, table, staging, merged, partition_col)
     incoming.unpersist()

@@ -1,9 +1,11 @@
 """Replacing parts of a stored table so that a stop at any moment loses nothing.
 
-The new rows are written in full beside the table before the table is touched,
-in a folder named after the batch.  If the run stops while the table is being
-overwritten, the next run of the same batch finds that complete copy and repeats
-the overwrite from it, instead of computing the rows from a damaged table.
+The new rows are written in full to a staging folder before the table is touched,
+and marked ready.  If the run stops while the table is being overwritten, the
+next change to the table, whichever it is, first repeats the overwrite from that
+copy.  A copy is used for nothing else, so it can never undo a later change.
+
+One run at a time may change a table.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import folders_in, path_exists, remove_folder
+from tarmac.session import folders_in, make_marker, path_exists, remove_folder
 
 
 def in_partitions(col: str, values: list) -> Column:
@@ -23,24 +25,32 @@ def in_partitions(col: str, values: list) -> Column:
     return F.coalesce(known, F.lit(False)) | (F.col(col).isNull() if None in values else F.lit(False))
 
 
-def replace_rows(spark: SparkSession, table: str, staging: str, batch: str, build: Callable[[], DataFrame],
-                 partition_col: str | None, then: Callable[[], None] = lambda: None) -> None:
-    """Overwrite ``table``, or just the partitions that ``build()`` has rows for; then do ``then``.
-
-    ``build`` is only called if no complete copy of this batch exists.  The copy
-    goes when everything is done; one left by an earlier run stays where it is.
-    """
-    home = f"{staging.rstrip('/')}/{batch}"
-    copy = next((f for f in folders_in(spark, home) if path_exists(spark, f"{f}/_SUCCESS")), None)
-    made = None
-    if copy is None:
-        copy = made = f"{home}/{uuid.uuid4().hex}"
-        writer = build().write.mode("errorifexists")
-        (writer.partitionBy(partition_col) if partition_col else writer).parquet(copy)
+def overwrite(spark: SparkSession, copy: str, table: str, partition_col: str | None) -> None:
     rows = spark.read.parquet(copy).write.mode("overwrite")
     if partition_col:
         rows = rows.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
     rows.parquet(table)
-    then()
-    if made:
-        remove_folder(spark, made)
+
+
+def finish_stopped(spark: SparkSession, table: str, staging: str, partition_col: str | None) -> None:
+    """Repeat an overwrite that an earlier run began and did not finish."""
+    for copy in folders_in(spark, staging):
+        if path_exists(spark, f"{copy}.ready") and not path_exists(spark, f"{copy}.done"):
+            overwrite(spark, copy, table, partition_col)
+            make_marker(spark, f"{copy}.done")
+
+
+def replace_rows(spark: SparkSession, table: str, staging: str, build: Callable[[], DataFrame], partition_col: str | None) -> None:
+    """Overwrite ``table``, or just the partitions that ``build()`` has rows for.
+
+    ``build`` is called when the table is whole.  The copy goes when the table is
+    written; one that an earlier run left is marked as done and stays.
+    """
+    finish_stopped(spark, table, staging, partition_col)
+    copy = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    writer = build().write.mode("errorifexists")
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(copy)
+    make_marker(spark, f"{copy}.ready")
+    overwrite(spark, copy, table, partition_col)
+    remove_folder(spark, f"{copy}.ready")
+    remove_folder(spark, copy)

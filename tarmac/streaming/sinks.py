@@ -10,7 +10,6 @@ a micro-batch after a restart writes the same values again.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +21,8 @@ from tarmac.sources.staged import in_partitions, replace_rows
 
 
 def upsert_groups(spark: SparkSession, table: str, staging: str, updates: DataFrame, key: Sequence[str],
-                  partition_col: str | None = None, batch: int | str | None = None) -> None:
-    """Replace the rows of ``table`` whose ``key`` appears in ``updates``, add new keys; NULL is a key like any other.
-
-    ``batch`` names the micro-batch, so that its replay finds what it staged.
-    """
+                  partition_col: str | None = None) -> None:
+    """Replace the rows of ``table`` whose ``key`` appears in ``updates``, add new keys; NULL is a key like any other."""
     def merged() -> DataFrame:
         if not path_exists(spark, table):
             return updates
@@ -38,7 +34,7 @@ def upsert_groups(spark: SparkSession, table: str, staging: str, updates: DataFr
         same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
         return current.join(new, same, "left_anti").select(*updates.columns).unionByName(updates)
 
-    replace_rows(spark, table, staging, str(batch if batch is not None else uuid.uuid4().hex), merged, partition_col)
+    replace_rows(spark, table, staging, merged, partition_col)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -8,6 +8,7 @@ from tarmac.plans import (
     delays,
     delivery,
     features,
+    history,
     master,
     modelling,
     operations,
@@ -21,7 +22,7 @@ from tarmac.plans import (
 
 from .helpers import assert_same, duck
 
-MODULES = [delays, delivery, features, master, modelling, operations, profile, quality, revisions, rotations, sampling, streaming]
+MODULES = [delays, delivery, features, history, master, modelling, operations, profile, quality, revisions, rotations, sampling, streaming]
 JOBS = sorted(
     ((m, name[: -len("_SQL")].lower())
      for m in MODULES
