@@ -30,6 +30,8 @@ from tarmac.llm.word_ids import PLAIN, runs, word_ids
 WIDTH = 10
 #: Characters of test items that are sent to the tasks at once.
 BLOCK_CHARS = 20_000_000
+#: Pairs of a test suffix and a place in the texts that are looked at together.
+MOST_PAIRS = 1_000_000
 
 TABLE_BITS = 22
 TABLE_MASK = np.uint64((1 << TABLE_BITS) - 1)
@@ -103,12 +105,26 @@ def search(words: np.ndarray, order: np.ndarray, tests: Tests, after: bool) -> n
     return low
 
 
-def longest(words: np.ndarray, owner: np.ndarray, tests: Tests, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(test suffix, position, length) of every match that is at least a window long and that no match to its left covers."""
+def longest(words: np.ndarray, owner: np.ndarray, tests: Tests, width: int = WIDTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(test suffix, position, length) of every match that is at least a window long and that no match to its left covers.
+
+    A text and an item that repeat one word match everywhere, so the pairs come in groups of bounded size.
+    """
     order = suffix_array(words, tests, width)
     begin, end = search(words, order, tests, False), search(words, order, tests, True)
+    upto = np.cumsum(end - begin)
+    first = 0
+    while first < len(upto):
+        last = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + MOST_PAIRS, "right")))
+        yield extended(words, owner, tests, order, np.arange(first, last), begin[first:last], end[first:last])
+        first = last
+
+
+def extended(words: np.ndarray, owner: np.ndarray, tests: Tests, order: np.ndarray, suffix: np.ndarray, begin: np.ndarray,
+             end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The matches of some suffixes, each found in the places ``begin`` to ``end`` of ``order``, at their full length."""
     n = end - begin
-    suffix = np.repeat(np.arange(len(n)), n)
+    suffix = np.repeat(suffix, n)
     at = order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begin, n)]
     inside = owner[at] == owner[at + tests.needs[suffix] - 1]
     suffix, at = suffix[inside], at[inside]
@@ -141,14 +157,15 @@ def found(texts: pa.Array, tests: Tests, width: int = WIDTH) -> tuple[list[int],
     owner = np.concatenate([np.repeat(np.arange(len(counts)), counts), np.full(width, -1)])
     spans: list[list[dict]] = [[] for _ in counts]
     if len(tests.starts) and counts.sum():
-        for s, at, length in zip(*map(np.ndarray.tolist, longest(words, owner, tests, width))):
-            doc = owner[at]
-            spans[doc].append({"item": tests.names[s], "start": int(at - first[doc]), "end": int(at - first[doc] + length)})
+        for group in longest(words, owner, tests, width):
+            for s, at, length in zip(*map(np.ndarray.tolist, group)):
+                doc = owner[at]
+                spans[doc].append({"item": tests.names[s], "start": int(at - first[doc]), "end": int(at - first[doc] + length)})
     return counts.tolist(), spans
 
 
 def blocks(items: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The test items in blocks of at most BLOCK_CHARS characters, or of one item."""
+    """The test items in blocks of at most BLOCK_CHARS characters, or of one item; an empty block if there are none."""
     block, size = [], 0
     for name, body in items.select(F.col(item).cast("string"), F.col(text)).toLocalIterator():
         if block and size + len(body or "") > BLOCK_CHARS:
@@ -156,8 +173,7 @@ def blocks(items: DataFrame, item: str, text: str) -> Iterator[list[tuple[str |
             block, size = [], 0
         block.append((name, body))
         size += len(body or "")
-    if block:
-        yield block
+    yield block
 
 
 def matched(docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",

@@ -4,8 +4,10 @@ Three patterns find assigned secrets, access keys and long hex strings.  An
 entropy scan adds random-looking strings that no pattern names: it slides a
 window over every candidate string, keeps the characters' counts up to date as
 one enters and one leaves, and reports where the Shannon entropy reaches the
-limit of the string's character class.  An allow-list keeps placeholders,
-checksums and runs of consecutive characters out of what the scan adds.
+limit of the string's character class.  What the patterns found and what an
+allow-list names, such as placeholders and checksums, is blanked out first, so that
+a secret beside it is still seen.  Strings that hardly change between letters and
+digits, such as words, dates and paths, are passed over.
 
 ``find`` returns spans: kind, start and end (exclusive) in code points, ordered
 by start and then by kind as in ``KINDS``.  A NULL text has none.  Everything is
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import filled, let
 
 KINDS = ("assign", "access", "hex", "entropy")
+SPANS = "array<struct<start:int,place:int,kind:string,end:int>>"
 
 ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -32,40 +35,61 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASSES = (("^[0-9a-fA-F]+$", 3.0), ("^[A-Za-z0-9+/_=-]+$", 3.8))
 WINDOW = 20
-#: Candidates that are never reported: no digit or no letter, placeholders, checksums, alphabets and counting.
+#: Random strings change between lower case, upper case and digits every few characters; words, dates and paths do not.
+CHANGE = r"[a-z](?=[A-Z0-9])|[0-9](?=[A-Za-z])|[A-Z](?=[0-9])"
+LEAST_CHANGES = 3
+#: Parts of the text that are never reported: checksums, placeholders, alphabets and counting.
 ALLOWED = (
-    r"^[^0-9]+$",
-    r"^[^A-Za-z]+$",
+    r"(?i)\bsha(?:1|256|384|512)[-=:][a-z0-9+/_=-]+",
     r"(?i)example|sample|placeholder|dummy|changeme|your_|xxxx",
-    r"(?i)^sha(1|256|384|512)[-=]",
     r"(?i)0123456789|abcdefghij",
 )
+#: Matches whose places are summed together.
+BLOCK = 128
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All non-overlapping matches, leftmost first, as structs (start, end, found).
 
     The text between matches is what ``split`` returns, so the lengths of both
-    in turn give the positions.  A text without a match is searched once.
+    in turn give the positions.  They are summed in blocks of ``BLOCK`` matches, as
+    arrays grow by copying.  A text without a match is searched once.
     """
+    kind = "array<struct<start:int,end:int,found:string>>"
+
+    def placed(items: Column) -> Column:
+        """Matches of one block, counted from its beginning, and the block's length."""
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
+        return F.aggregate(items, start, lambda acc, m: F.struct(
+            (acc["at"] + m["gap"] + F.length(m["found"])).alias("at"),
+            F.concat(acc["out"], F.array(F.struct(
+                (acc["at"] + m["gap"]).alias("start"),
+                (acc["at"] + m["gap"] + F.length(m["found"])).alias("end"),
+                m["found"].alias("found"),
+            ))).alias("out")))
+
     def place(found: Column) -> Column:
-        return let(F.split(text, pattern, -1), lambda gaps: F.aggregate(
-            F.transform(found, lambda m, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), m.alias("found"))),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("out")),
-            lambda acc, m: F.struct(
-                (acc["at"] + m["gap"] + F.length(m["found"])).alias("at"),
-                F.concat(acc["out"], F.array(F.struct(
-                    (acc["at"] + m["gap"]).alias("start"),
-                    (acc["at"] + m["gap"] + F.length(m["found"])).alias("end"),
-                    m["found"].alias("found"),
-                ))).alias("out"),
-            ),
-            lambda acc: acc["out"],
-        ))
-
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+        items = let(F.split(text, pattern, -1), lambda gaps: F.transform(
+            found, lambda m, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), m.alias("found"))))
+        blocks = let(items, lambda x: F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(x) - 1) / BLOCK).cast("int")), lambda b: placed(F.slice(x, b * BLOCK + 1, BLOCK))))
+        ends = lambda x: F.aggregate(x, F.array(F.lit(0)), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + b["at"])))
+        return let(blocks, lambda x: let(ends(x), lambda before: F.flatten(F.transform(x, lambda b, i: F.transform(
+            b["out"], lambda m: F.struct(
+                (m["start"] + F.get(before, i)).alias("start"), (m["end"] + F.get(before, i)).alias("end"), m["found"].alias("found")))))))
+
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-               lambda found: F.when(F.size(found) == 0, none).otherwise(place(found)))
+               lambda found: F.when(F.size(found) == 0, F.array().cast(kind)).otherwise(place(found)))
+
+
+def blanked(text: Column, pattern: str, least: int = 0) -> Column:
+    """The text with blanks over the matches whose first group, if any, has ``least`` characters."""
+    def cover(found: Column) -> Column:
+        over = F.transform(found, lambda m: F.when(F.length(F.regexp_extract(m, pattern, 1)) >= least, F.repeat(F.lit(" "), F.length(m))).otherwise(m) if least
+                           else F.repeat(F.lit(" "), F.length(m)))
+        return let(over, lambda x: F.array_join(F.transform(F.split(text, pattern, -1), lambda gap, i: F.concat(gap, F.coalesce(F.get(x, i), F.lit("")))), ""))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, text).otherwise(cover(found)))
 
 
 def high_entropy(word: Column, least: Column, window: int = WINDOW) -> Column:
@@ -120,26 +144,27 @@ def named(text: Column) -> Column:
     ))
 
 
-def random_looking(text: Column, known: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Spans of high entropy in candidates that are not allowed and touch no known span."""
-    def unknown(m: Column) -> Column:
-        out = ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        for pattern in allowed:
-            out = out & ~m["found"].rlike(pattern)
-        return out
-
-    least = lambda word: F.when(word.rlike(CLASSES[0][0]), F.lit(CLASSES[0][1])).otherwise(F.lit(CLASSES[1][1]))
-    found = F.transform(F.filter(matches(text, CANDIDATE), unknown),
+def random_looking(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
+    """Spans of high entropy in what the patterns and the allow-list leave of the text."""
+    whole, text = text, blanked(text, ASSIGN, 8)
+    blank = lambda pattern: lambda t: blanked(t, pattern)
+    for pattern in (ACCESS, HEX, *allowed):
+        text = let(text, blank(pattern))
+    least = lambda word: F.when(word.rlike(CLASSES[0][0]), F.lit(CLASSES[0][1])).otherwise(F.lit(CLASSES[1][1]))
+    mixed = lambda m: F.regexp_count(m["found"], F.lit(CHANGE)) >= LEAST_CHANGES
+    found = F.transform(F.filter(let(text, lambda t: matches(t, CANDIDATE)), mixed),
                         lambda m: F.struct(m["start"].alias("at"), high_entropy(m["found"], least(m["found"])).alias("in")))
-    return F.transform(F.filter(found, lambda m: m["in"]["start"].isNotNull()),
+    spans = F.transform(F.filter(found, lambda m: m["in"]["start"].isNotNull()),
                        lambda m: span("entropy", m["at"] + m["in"]["start"], m["at"] + m["in"]["end"]))
+    # Most texts have no string of that length at all.
+    return F.when(whole.rlike(CANDIDATE), spans).otherwise(F.array().cast(SPANS))
 
 
 def find(text: str = "text", allowed: tuple[str, ...] = ALLOWED) -> Column:
     """A struct of ``named`` spans and ``all`` spans of a text."""
     body = filled(text)
     return let(named(body), lambda known: F.struct(
-        known.alias("named"), F.sort_array(F.concat(known, random_looking(body, known, allowed))).alias("all")
+        known.alias("named"), F.sort_array(F.concat(known, random_looking(body, allowed))).alias("all")
     ))
 
 

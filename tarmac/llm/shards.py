@@ -25,13 +25,34 @@ from tarmac.llm.common import stored
 BITS = 5
 
 
-def coordinate(df: DataFrame, name: str) -> Column:
-    """A column as a number in its own order: text by its first six bytes."""
+def edges(df: DataFrame, name: str, cells: int) -> list:
+    """Up to ``cells`` - 1 values that part the column into runs of about equal row counts.
+
+    Texts are sorted into ranges first, of which only the last value and the count
+    reach the driver.  So texts with a long common beginning are told apart too.
+    """
     c = F.col(f"`{name}`")
-    if df.schema[name].dataType.typeName() == "string":
-        digits = F.rpad(F.hex(F.substring(c.cast("binary"), 1, 6)), 12, "0")
-        return F.conv(digits, 16, 10).cast("double")
-    return c.cast("double")
+    if df.schema[name].dataType.typeName() != "string":
+        steps = [i / cells for i in range(1, cells)]
+        return sorted(set(df.agg(F.percentile_approx(c.cast("double"), steps, 10_000)).first()[0] or []))
+    ranges = df.select(c.alias("value")).where("value IS NOT NULL").repartitionByRange(4 * cells, "value")
+    found = sorted(tuple(r) for r in ranges.groupBy(F.spark_partition_id()).agg(F.max("value"), F.count(F.lit(1))).select(F.col("max(value)"), F.col("count(1)")).collect())
+    if len(found) <= cells:
+        return [value for value, _ in found[:-1]]
+    total, seen, out = sum(n for _, n in found), 0, []
+    for value, n in found[:-1]:
+        if (seen + n) * cells // total > seen * cells // total:
+            out.append(value)
+        seen += n
+    return out
+
+
+def cell(df: DataFrame, name: str, cells: int) -> Column:
+    """The number of edges below the column's value; NULL lies in the first cell."""
+    c = F.col(f"`{name}`")
+    kind = "string" if df.schema[name].dataType.typeName() == "string" else "double"
+    limits = F.array(*[F.lit(e) for e in edges(df, name, cells)]).cast(f"array<{kind}>")
+    return F.when(c.isNull(), 0).otherwise(F.size(F.filter(limits, lambda e: e < c.cast(kind))))
 
 
 def hilbert(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -64,17 +85,12 @@ def hilbert(cells: np.ndarray, bits: int) -> np.ndarray:
 
 def curve(df: DataFrame, by: Sequence[str], bits: int = BITS) -> Column:
     """The place of each row of ``df`` on the curve through the columns ``by``."""
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    edges = df.agg(*[F.percentile_approx(coordinate(df, c), steps, 10_000).alias(f"e{i}") for i, c in enumerate(by)]).first()
-    limits = [np.array(e if e is not None else [], dtype=float) for e in edges]
-
     @F.pandas_udf("long")
     def place(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for columns in parts:
-            cells = [np.searchsorted(e, c.fillna(-np.inf).to_numpy(float), side="left") for e, c in zip(limits, columns)]
-            yield pd.Series(hilbert(np.column_stack(cells), bits))
+            yield pd.Series(hilbert(np.column_stack(columns), bits))
 
-    return place(*[coordinate(df, c) for c in by])
+    return place(*[cell(df, c, 1 << bits) for c in by])
 
 
 def sharded(df: DataFrame, by: Sequence[str], shards: int, ties: Sequence[Column]) -> DataFrame:

@@ -7,6 +7,11 @@ from the two before it, and leans on shorter contexts where it has seen few
 examples.  URLs that no rule fits are judged by the difference of both models'
 log-likelihoods per character, against a limit calibrated on the examples.
 
+Rules say nothing of other sites by their own words.  So what a rule matched, the end
+of the host and the beginning of the path, is left out of its examples, and what
+remains must tell them apart: where the best limit does not sort at least
+``LEAST_GAIN`` more of one kind than of the other to its side, nothing is blocked.
+
 Characters fall into a small alphabet, so both models together are one array of
 fixed length, whatever the number of URLs.  A NULL or empty URL has no
 characters and scores 0.  If one kind of example is missing, nothing is blocked.
@@ -24,6 +29,7 @@ from tarmac.llm.common import filled, let
 #: Digits count as one character; what is not listed counts as another.
 LETTERS = "abcdefghijklmnopqrstuvwxyz0-._/:?=&#%"
 SYMBOLS = len(LETTERS) + 1
+LEAST_GAIN = 0.5
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,15 @@ def fitting(rules: tuple[Rule, ...], host: Column, path: Column) -> Column:
     return fits
 
 
+def telling(url: Column, host: Column, path: Column, fit: Column) -> Column:
+    """The URL without its scheme and without what the rule ``fit`` matched, host and path on lines of their own."""
+    site = F.coalesce(fit["site"], F.lit(""))
+    matched = F.substring_index(site, "/", 1)
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*[^?#]*(.*)", 1)
+    return F.concat(F.left(host, F.length(host) - F.length(matched)), F.lit("\n"),
+                    F.substring(path, F.length(site) - F.length(matched) + 1, F.length(path)), rest)
+
+
 def grams(url: Column) -> Column:
     """For each character, the number of the triple that it ends; the URL begins after two unlisted characters."""
     plain = F.regexp_replace(F.lower(url), "[0-9]", "0")
@@ -110,10 +125,10 @@ def calibrated(examples: DataFrame) -> float:
     steps = examples.groupBy(F.round("score", 2).alias("score")).agg(
         F.sum(F.col("allow").cast("int")).alias("yes"), F.sum((~F.col("allow")).cast("int")).alias("no"))
     upto = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    share = lambda kind: F.coalesce(F.sum(kind).over(upto), F.lit(0)) / F.sum(kind).over(Window.partitionBy())
+    share = lambda kind: F.try_divide(F.coalesce(F.sum(kind).over(upto), F.lit(0)), F.sum(kind).over(Window.partitionBy()))
     # Halfway to the next lower score, so that a clear gap is split evenly.
     limit = (F.col("score") + F.coalesce(F.lag("score").over(Window.orderBy("score")), F.col("score") - 0.01)) / 2
-    best = steps.select(limit.alias("limit"), (share("no") - share("yes")).alias("gain")).where("gain IS NOT NULL").agg(
+    best = steps.select(limit.alias("limit"), (share("no") - share("yes")).alias("gain")).where(F.col("gain") >= LEAST_GAIN).agg(
         F.max(F.struct("gain", -F.abs("limit"), "limit"))["limit"]).first()[0]
     return float("-inf") if best is None else best
 
@@ -122,11 +137,26 @@ def judged(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url") -> DataF
     """``pages`` with host, path, rule, score and ``verdict``, allow or block."""
     body = filled(url)
     rows = pages.drop("host", "path", "rule", "score", "verdict", "_fit", "grams")
-    rows = rows.withColumns({"host": host_of(body), "path": path_of(body), "grams": grams(body)})
+    rows = rows.withColumns({"host": host_of(body), "path": path_of(body)})
     rows = rows.withColumn("_fit", fitting(rules, F.col("host"), F.col("path")))
+    rows = rows.withColumn("grams", grams(telling(body, F.col("host"), F.col("path"), F.col("_fit"))))
     examples = rows.where(F.col("_fit").isNotNull()).select(F.col("_fit.allow").alias("allow"), "grams")
     model = character_model(examples)
     limit = calibrated(scored(examples, model))
     rows = scored(rows, model)
     allow = F.coalesce(F.col("_fit.allow"), F.col("score") >= F.lit(limit))
     return rows.withColumns({"rule": F.col("_fit.site"), "verdict": F.when(allow, "allow").otherwise("block")}).drop("_fit", "grams")
+
+
+def held_out(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url") -> dict[str, float]:
+    """For each rule, the share of its URLs that the other rules' examples judge as it does."""
+    body = filled(url)
+    out = {}
+    for rule in rules:
+        own = fitting(rules, host_of(body), path_of(body))["site"].eqNullSafe(F.lit(rule.site))
+        rows = judged(pages.select(body.alias("url"), own.alias("own")), tuple(r for r in rules if r != rule))
+        right = F.col("verdict") == F.lit("allow" if rule.allow else "block")
+        share = rows.where("own AND rule IS NULL").agg(F.avg(right.cast("double"))).first()[0]
+        if share is not None:
+            out[rule.site] = share
+    return out
