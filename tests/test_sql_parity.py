@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tarmac.plans import (
+    congestion,
     delays,
     delivery,
+    discovery,
     features,
     history,
     master,
@@ -18,11 +20,12 @@ from tarmac.plans import (
     rotations,
     sampling,
     streaming,
+    summaries,
 )
 
 from .helpers import assert_same, duck
 
-MODULES = [delays, delivery, features, history, master, modelling, operations, profile, quality, revisions, rotations, sampling, streaming]
+MODULES = [congestion, delays, delivery, discovery, features, history, master, modelling, operations, profile, quality, revisions, rotations, sampling, streaming, summaries]
 JOBS = sorted(
     ((m, name[: -len("_SQL")].lower())
      for m in MODULES
