@@ -57,7 +57,7 @@ class Tests:
             needs.append(np.full(len(begins), need))
             self.names += [name] * len(begins)
             offset += len(own)
-        join = lambda x, kind: np.concatenate(x).astype(kind) if x else np.array([], kind)
+        join = lambda x, kind: np.concatenate(x).astype(kind) if x else np.array([], kind)
         self.words, self.starts, self.left, self.needs = join(words, np.uint64), join(starts, int), join(left, int), join(needs, int)
         first = self.words[self.starts]
         second = np.where(self.needs > 1, self.words[np.minimum(self.starts + 1, max(0, len(self.words) - 1))], 0)

@@ -40,7 +40,7 @@ def url_filter(spark: SparkSession, root: str) -> DataFrame:
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """The secrets in every document: counts, spans and a digest of the pattern spans."""
     docs = load(spark, root, "documents").select("doc_id", secret_spans.find().alias("found"))
-    count = lambda kind: F.size(F.filter("found.named", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("found.named", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return docs.select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(secret_spans.joined(F.col("found.named")), 256).alias("base_sha256"),

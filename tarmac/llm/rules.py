@@ -60,7 +60,7 @@ def repeated_words(words: Column) -> Column:
     )
 
     def twice(ordered: Column) -> Column:
-        same = lambda a, k: F.coalesce(F.get(ordered, k)["hash"] == a["hash"], F.lit(False))
+        same = lambda a, k: F.coalesce(F.get(ordered, k)["hash"] == a["hash"], F.lit(False))
         found = F.filter(ordered, lambda a, k: same(a, k - 1) | same(a, k + 1))
         return F.aggregate(
             F.sort_array(F.transform(found, lambda a: a["at"])),
@@ -87,7 +87,7 @@ def measurements(text: Column) -> Column:
             repeated_words(words).alias("repeats"),
         ),
     )
-    removed = lambda pattern: (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
+    removed = lambda pattern: (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
     return F.struct(
         counts.alias("words"),
         removed(r"[#*$%&|<>]+").alias("n_symbols"),

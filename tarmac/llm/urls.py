@@ -82,7 +82,7 @@ def grams(url: Column) -> Column:
     plain = F.regexp_replace(F.lower(url), "[0-9]", "0")
     codes = F.filter(F.split(plain, ""), lambda ch: ch != "")
     codes = F.transform(codes, lambda ch: F.instr(F.lit(LETTERS), ch))
-    before = lambda x, i: F.coalesce(F.get(x, i), F.lit(0))
+    before = lambda x, i: F.coalesce(F.get(x, i), F.lit(0))
     return let(codes, lambda x: F.transform(
         x, lambda c, i: (before(x, i - 2) * SYMBOLS + before(x, i - 1)) * SYMBOLS + c))
 
@@ -100,7 +100,7 @@ def character_model(examples: DataFrame, smoothing: float = 4.0) -> list[float]:
         F.expr(f"gram div {SYMBOLS}").alias("ab"), F.expr(f"(gram div {SYMBOLS}) % {SYMBOLS}").alias("b"))
     ratio = F.lit(0.0)
     for kind, sign in (("yes", 1), ("no", -1)):
-        count = lambda *by: F.sum(kind).over(Window.partitionBy(*by))  # noqa: B023, E731
+        count = lambda *by: F.sum(kind).over(Window.partitionBy(*by))
         p = (count("c") + 1) / (count() + SYMBOLS)
         p = (count("bc") + smoothing * p) / (count("b") + smoothing)
         p = (F.col(kind) + smoothing * p) / (count("ab") + smoothing)
@@ -125,7 +125,7 @@ def calibrated(examples: DataFrame) -> float:
     steps = examples.groupBy(F.round("score", 2).alias("score")).agg(
         F.sum(F.col("allow").cast("int")).alias("yes"), F.sum((~F.col("allow")).cast("int")).alias("no"))
     upto = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    share = lambda kind: F.try_divide(F.coalesce(F.sum(kind).over(upto), F.lit(0)), F.sum(kind).over(Window.partitionBy()))
+    share = lambda kind: F.try_divide(F.coalesce(F.sum(kind).over(upto), F.lit(0)), F.sum(kind).over(Window.partitionBy()))
     # Halfway to the next lower score, so that a clear gap is split evenly.
     limit = (F.col("score") + F.coalesce(F.lag("score").over(Window.orderBy("score")), F.col("score") - 0.01)) / 2
     best = steps.select(limit.alias("limit"), (share("no") - share("yes")).alias("gain")).where(F.col("gain") >= LEAST_GAIN).agg(
