@@ -49,7 +49,8 @@ def year_filter(years: Iterable[int]):
 
 
 def load_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
-               years: Iterable[int] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+               years: Iterable[int] | None = None, max_files_per_trigger: int | None = None,
+               max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Load the not yet loaded files of a line table into the flights ``table``.
 
     A streaming query with ``availableNow``: the file source records the
@@ -57,7 +58,7 @@ def load_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
     each batch once, so a run that stops midway resumes where it left off and
     no line is loaded twice.  Output is partitioned by year.
     """
-    stream = stream_table(spark, source, max_files_per_trigger, schema=LINE_SCHEMA)
+    stream = stream_table(spark, source, max_files_per_trigger, LINE_SCHEMA, max_bytes_per_trigger)
     if years is not None:
         stream = stream.where(year_filter(years))
     typed = parse_lines(stream, FLIGHT_SCHEMA)

@@ -1,7 +1,6 @@
 """Streaming jobs: the line load, the revision merge and running statistics.
 
-Each job reads its table as a stream of files (``maxFilesPerTrigger`` sets the
-micro-batch size), checkpoints its progress and state under the session's
+Each job reads its table as a stream of files, checkpoints its progress and state under the session's
 checkpoint directory, processes what is available and returns the result
 table.  Started again with the same checkpoint, a job resumes after the last
 committed micro-batch: nothing is lost or counted twice.  The aggregations
@@ -23,28 +22,29 @@ from tarmac.session import work_dir
 from tarmac.sources.tables import stream_table, table_path
 from tarmac.streaming.sinks import foreach_batch, run_available, upsert_groups
 
-FILES_PER_BATCH = 1
+#: A micro-batch costs seconds whatever it holds, so its size is set in bytes: many small files share one.
+BYTES_PER_BATCH = 1 << 30
 
 
 def streaming_line_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append typed rows to the flights table as line files arrive."""
     base = out or work_dir(spark, "line_stream")
     return load_lines(spark, table_path(root, "flight_lines"), f"{base}/flights", f"{base}/_checkpoint",
-                      max_files_per_trigger=FILES_PER_BATCH)
+                      max_bytes_per_trigger=BYTES_PER_BATCH)
 
 
 def streaming_revision_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge each micro-batch of revisions into a month-partitioned copy of flights."""
     base = out or work_dir(spark, "revision_stream")
     RV.managed_flights(spark, root, base)
-    stream = stream_table(spark, table_path(root, "flight_revisions"), FILES_PER_BATCH)
+    stream = stream_table(spark, table_path(root, "flight_revisions"), 1)
     writer = stream.writeStream.foreachBatch(foreach_batch(lambda b, _: RV.apply_flight_revisions(spark, base, b)))
     run_available(writer, f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/flights").select(*FLIGHT_COLUMNS)
 
 
 def _flights_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_table(spark, table_path(root, "flights"), FILES_PER_BATCH)
+    return stream_table(spark, table_path(root, "flights"), max_bytes_per_trigger=BYTES_PER_BATCH)
 
 
 def streaming_carrier_delay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -22,9 +22,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                 schema: StructType | None = None) -> DataFrame:
+                 schema: StructType | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a stream of its files, with the given or the stored schema.
 
+    A micro-batch takes at most so many files, or files of so many bytes,
+    but at least one file.  Give one of the two limits.
+
     A folder is watched for new files; a single file is read through a glob
     filter on its folder, since the file source needs a directory.
     """
@@ -32,6 +35,8 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if is_directory(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)

@@ -6,6 +6,9 @@ the streams see several micro-batches.
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.flights import FLIGHT_COLUMNS
@@ -85,3 +88,12 @@ def test_revision_stream_in_several_batches_with_restarts(spark, small, scratch)
         run_available(writer, f"{scratch}/ckpt")
     merged = spark.read.parquet(f"{base}/flights").select(*FLIGHT_COLUMNS)
     _same(merged, RV.merged_flights(spark, small))
+
+
+@pytest.mark.parametrize("job", [streaming.streaming_daily_carrier_delay])
+def test_small_files_share_a_micro_batch(spark, small, scratch, job):
+    for table in ("flights", "flight_revisions"):
+        _cut(spark, f"{small}/{table}.parquet", f"{scratch}/in/{table}.parquet", 4, "OP_CARRIER_FL_NUM")
+    got = job(spark, f"{scratch}/in", out=f"{scratch}/out")
+    assert len([p for p in Path(scratch, "out", "_checkpoint", "commits").iterdir() if p.name.isdigit()]) == 1
+    _same(got, job(spark, small))
