@@ -37,7 +37,7 @@ def streaming_revision_upsert(spark: SparkSession, root: str, out: str | None =
     """Merge each micro-batch of revisions into a month-partitioned copy of flights."""
     base = out or work_dir(spark, "revision_stream")
     RV.managed_flights(spark, root, base)
-    stream = stream_table(spark, table_path(root, "flight_revisions"), 1)
+    stream = stream_table(spark, table_path(root, "flight_revisions"), max_bytes_per_trigger=BYTES_PER_BATCH)
     writer = stream.writeStream.foreachBatch(foreach_batch(lambda b, _: RV.apply_flight_revisions(spark, base, b)))
     run_available(writer, f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/flights").select(*FLIGHT_COLUMNS)
