@@ -26,9 +26,9 @@ from tarmac.session import checkpoint_root, make_marker, path_exists
 from tarmac.sources.staged import in_partitions, replace_rows
 
 
-def gathered(df: DataFrame, partition_col: str) -> DataFrame:
+def gathered(df: DataFrame, partition_col: str | None) -> DataFrame:
     """``df`` with each partition's rows in few tasks, so that it gets few files; large partitions are split."""
-    return df.hint("rebalance", partition_col)
+    return df.hint("rebalance", partition_col) if partition_col else df.hint("rebalance")
 
 
 def create_table(df: DataFrame, path: str, partition_col: str) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tarmac.session import path_exists
+from tarmac.sources.revised_table import gathered
 from tarmac.sources.staged import in_partitions, replace_rows
 
 
@@ -25,14 +26,14 @@ def upsert_groups(spark: SparkSession, table: str, staging: str, updates: DataFr
     """Replace the rows of ``table`` whose ``key`` appears in ``updates``, add new keys; NULL is a key like any other."""
     def merged() -> DataFrame:
         if not path_exists(spark, table):
-            return updates
+            return gathered(updates, partition_col)
         current = spark.read.parquet(table)
         if partition_col:
             touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
             current = current.where(in_partitions(partition_col, touched))
         new = updates.select(*[F.col(k).alias(f"_{k}") for k in key])
         same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
-        return current.join(new, same, "left_anti").select(*updates.columns).unionByName(updates)
+        return gathered(current.join(new, same, "left_anti").select(*updates.columns).unionByName(updates), partition_col)
 
     replace_rows(spark, table, staging, merged, partition_col)
 

@@ -90,7 +90,8 @@ def test_revision_stream_in_several_batches_with_restarts(spark, small, scratch)
     _same(merged, RV.merged_flights(spark, small))
 
 
-@pytest.mark.parametrize("job", [streaming.streaming_daily_carrier_delay, streaming.streaming_revision_upsert])
+@pytest.mark.parametrize("job", [streaming.streaming_daily_carrier_delay, streaming.streaming_revision_upsert,
+                                 streaming.streaming_carrier_delay])
 def test_small_files_share_a_micro_batch(spark, small, scratch, job):
     for table in ("flights", "flight_revisions"):
         _cut(spark, f"{small}/{table}.parquet", f"{scratch}/in/{table}.parquet", 4, "OP_CARRIER_FL_NUM")
