@@ -20,17 +20,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.operators.key_filter import may_match
 from tarmac.operators.revisions import latest, merge
 from tarmac.session import checkpoint_root, make_marker, path_exists
 from tarmac.sources.staged import in_partitions, replace_rows
 
 
+#: Files below this size are written anew, together, when revisions reach their partition.
+SMALL_FILE = 2 << 20
+
+
 def gathered(df: DataFrame, partition_col: str | None) -> DataFrame:
     """``df`` with each partition's rows in few tasks, so that it gets few files; large partitions are split."""
     return df.hint("rebalance", partition_col) if partition_col else df.hint("rebalance")
 
 
+def split_by_keys(spark: SparkSession, table: str, partition_col: str, touched: list, keys: DataFrame,
+                  key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows in the ``touched`` partitions that surely have none of the ``keys``, and the rest.
+
+    The first can be written as they lie, without a shuffle.  Those from small
+    files count among the rest, so that files do not become ever more and smaller.
+    """
+    rows = spark.read.parquet(table)
+    rows = rows.where(in_partitions(partition_col, touched)).select(*rows.columns, F.col("_metadata.file_size").alias("_size"))
+    marked = may_match(rows, keys, key, "_may_match")
+    apart = ~F.col("_may_match") & (F.col("_size") >= SMALL_FILE)
+    return tuple(marked.where(c).drop("_may_match", "_size") for c in (apart, ~apart))
+
+
 def create_table(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` as a partitioned table, and last its marker; if an earlier run stopped halfway, this completes it."""
     gathered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
@@ -56,8 +76,9 @@ def apply_revisions(spark: SparkSession, table: str, log: str, staging: str, rev
     winners = latest(pool, key, cols=[*cols, partition_col]).checkpoint(eager=True)
 
     def merged() -> DataFrame:
-        current = spark.read.parquet(table).where(in_partitions(partition_col, touched))
-        return gathered(merge(current, winners, key, [*cols, partition_col]), partition_col)
+        columns = [*cols, partition_col]
+        unrevised, current = split_by_keys(spark, table, partition_col, touched, winners, key)
+        return unrevised.select(*columns).unionByName(gathered(merge(current, winners, key, columns), partition_col))
 
     if touched:
         incoming.write.mode("append").partitionBy(partition_col).parquet(log)

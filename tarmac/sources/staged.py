@@ -11,7 +11,8 @@ One run at a time may change a table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,24 @@ def in_partitions(col: str, values: list) -> Column:
     return F.coalesce(known, F.lit(False)) | (F.col(col).isNull() if None in values else F.lit(False))
 
 
+@contextmanager
+def open_files(spark: SparkSession, most: int = 16) -> Iterator[None]:
+    """Writes in this block keep up to ``most`` partitions' files open, so that tasks need not sort, and spill, their rows."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def overwrite(spark: SparkSession, copy: str, table: str, partition_col: str | None) -> None:
     rows = spark.read.parquet(copy).write.mode("overwrite")
     if partition_col:
         rows = rows.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-    rows.parquet(table)
+    with open_files(spark):
+        rows.parquet(table)
 
 
 def finish_stopped(spark: SparkSession, table: str, staging: str, partition_col: str | None) -> None:
@@ -49,7 +63,8 @@ def replace_rows(spark: SparkSession, table: str, staging: str, build: Callable[
     finish_stopped(spark, table, staging, partition_col)
     copy = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
     writer = build().write.mode("errorifexists")
-    (writer.partitionBy(partition_col) if partition_col else writer).parquet(copy)
+    with open_files(spark):
+        (writer.partitionBy(partition_col) if partition_col else writer).parquet(copy)
     make_marker(spark, f"{copy}.ready")
     overwrite(spark, copy, table, partition_col)
     remove_folder(spark, f"{copy}.ready")

@@ -10,6 +10,7 @@ from tarmac.flights import FLIGHT_COLUMNS, NATURAL_KEY
 from tarmac.operators import dedup as D
 from tarmac.operators import revisions as R
 from tarmac.plans import revisions
+from tarmac.sources import revised_table
 
 
 def test_latest_prefers_revision_time_over_arrival(spark):
@@ -53,3 +54,15 @@ def test_merge_keeps_unrevised_repeats(spark, odd):
     kept = flights.join(revised, NATURAL_KEY, "left_anti")
     assert merged.count() == kept.count() + revised.count()
     assert merged.groupBy(*NATURAL_KEY).count().where(F.col("count") > 1).count() > 0
+
+
+def test_unrevised_rows_of_large_files_are_not_joined(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(revised_table, "SMALL_FILE", 0)
+    table = revisions.managed_flights(spark, small, scratch)
+    revs = revisions.revisions(spark, small)
+    months = [r[0] for r in spark.read.parquet(table).select("month").distinct().collect()]
+    apart, rest = revised_table.split_by_keys(spark, table, "month", months, revs, NATURAL_KEY)
+    assert apart.count() > 10 * rest.count() > 0
+    revisions.apply_flight_revisions(spark, scratch, revs)
+    got, want = spark.read.parquet(table).select(*FLIGHT_COLUMNS), revisions.merged_flights(spark, small)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
