@@ -17,8 +17,8 @@ from tarmac.flights import FLIGHT_COLUMNS, NATURAL_KEY
 from tarmac.operators.revisions import latest
 from tarmac.plans.revisions import flights, month_of, revisions
 from tarmac.session import path_exists, work_dir
-from tarmac.sources.revised_table import create_table, gathered
-from tarmac.sources.staged import in_partitions, replace_rows
+from tarmac.sources.revised_table import create_table, gathered, split_by_keys
+from tarmac.sources.staged import replace_rows
 
 #: ``revision_id`` is kept to settle which of two revisions of one moment counts.
 VERSION_COLUMNS = [*FLIGHT_COLUMNS, "valid_from", "valid_to", "revision_id"]
@@ -60,10 +60,11 @@ def add_revisions(spark: SparkSession, base: str, changes: DataFrame) -> None:
         touched = [r[0] for r in new.select("month").distinct().collect()]
 
         def merged() -> DataFrame:
-            old = spark.read.parquet(table).where(in_partitions("month", touched))
+            unrevised, old = split_by_keys(spark, table, "month", touched, new, NATURAL_KEY)
             known = old.where("valid_from IS NOT NULL").drop("valid_to").unionByName(new)
             known = latest(known, [*NATURAL_KEY, "valid_from"], ["revision_id"], [*FLIGHT_COLUMNS, "month"])
-            return gathered(closed(old.where("valid_from IS NULL").drop("valid_to").unionByName(known)), "month")
+            versions = closed(old.where("valid_from IS NULL").drop("valid_to").unionByName(known))
+            return unrevised.unionByName(gathered(versions, "month"))
 
         if touched:
             replace_rows(spark, table, f"{base}/_staging", merged, "month")

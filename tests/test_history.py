@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.flights import FLIGHT_COLUMNS, NATURAL_KEY
 from tarmac.operators import revisions as R
 from tarmac.plans import history, revisions
+from tarmac.sources import revised_table
 
 
 def same(a, b) -> bool:
@@ -27,3 +28,18 @@ def test_the_past_is_what_the_revisions_up_to_then_gave(spark, small, scratch):
         known = R.latest(changes.where(F.col("revised_at") <= F.lit(moment)), NATURAL_KEY, ["revised_at", "revision_id"], FLIGHT_COLUMNS)
         want = R.merge(revisions.flights(spark, small), known, NATURAL_KEY, FLIGHT_COLUMNS)
         assert same(history.flights_as_of(spark, scratch, moment), want)
+
+
+def test_flights_without_new_revisions_keep_their_versions(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(revised_table, "SMALL_FILE", 0)
+    changes = revisions.revisions(spark, small)
+    table = history.begin_history(spark, small, scratch)
+    for part in (changes.where("revision_id % 2 = 0"), changes.where("revision_id % 2 = 1")):
+        history.add_revisions(spark, scratch, part)
+    columns = [*FLIGHT_COLUMNS, "valid_from", "valid_to"]
+    monkeypatch.undo()
+    assert same(spark.read.parquet(table).select(*columns), history.flight_version_history(spark, small))
+    months = [r[0] for r in spark.read.parquet(table).select("month").distinct().collect()]
+    monkeypatch.setattr(revised_table, "SMALL_FILE", 0)
+    apart, rest = revised_table.split_by_keys(spark, table, "month", months, changes, NATURAL_KEY)
+    assert apart.count() > rest.count() > 0
