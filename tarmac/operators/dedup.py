@@ -1,8 +1,7 @@
 """Exact duplicates and natural-key conflicts.
 
-Both operators are aggregations, not windows: repeats collapse in the map-side
-partial aggregate, so a key repeated millions of times is reduced before any
-shuffle instead of being gathered into one task.
+Both operators are aggregations, not windows, so a row repeated millions of times
+takes the memory of one.
 """
 
 from __future__ import annotations
@@ -13,10 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Each distinct row once; NULL equals NULL, text compared exactly."""
-    cols = list(cols or df.columns)
-    return df.select(*cols).distinct()
+def dedup(df: DataFrame, cols: Sequence[str] | None = None, parts: int = 1) -> DataFrame:
+    """Each distinct row once; NULL equals NULL, text compared exactly.
+
+    The rows are dealt by content over at least ``parts`` tasks before any are
+    compared: a task remembers all its distinct rows, so ``parts`` bounds its memory.
+    """
+    df = df.select(*(cols or df.columns))
+    # Not by fractions, as 0.0 equals -0.0.
+    by = [f.name for f in df.schema if f.dataType.typeName() in ("string", "timestamp", "date", "integer", "long")]
+    if not by:
+        return df.distinct()
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartition(parts, *by) if parts > usual else df.repartition(*by)).distinct()
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str], cols: Sequence[str] | None = None,

@@ -9,12 +9,15 @@ from tarmac.flights import CLOCK_COLUMNS, FLIGHT_COLUMNS, NATURAL_KEY
 from tarmac.functions.dates import utc_month
 from tarmac.operators import dedup as D
 from tarmac.operators import revisions as R
-from tarmac.session import path_exists, work_dir
+from tarmac.session import path_exists, stored_bytes, work_dir
 from tarmac.sources.revised_table import apply_revisions, create_table
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, table_path
 
 REVISION_ORDER = ["revised_at", "revision_id"]
 
+#: Stored bytes whose rows one task compares with each other; in memory they take some thirty times as much.
+DEDUP_BYTES = 16 << 20
+
 
 def flights(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flights")
@@ -32,7 +35,8 @@ def month_of(df: DataFrame):
 def flights_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write flights with exact repeated rows removed; return the written table."""
     out = out or work_dir(spark, "flights_dedup")
-    D.dedup(flights(spark, root), FLIGHT_COLUMNS).write.mode("errorifexists").parquet(out)
+    parts = -(-stored_bytes(spark, table_path(root, "flights")) // DEDUP_BYTES)
+    D.dedup(flights(spark, root), FLIGHT_COLUMNS, parts).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

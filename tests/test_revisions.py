@@ -66,3 +66,11 @@ def test_unrevised_rows_of_large_files_are_not_joined(spark, small, scratch, mon
     revisions.apply_flight_revisions(spark, scratch, revs)
     got, want = spark.read.parquet(table).select(*FLIGHT_COLUMNS), revisions.merged_flights(spark, small)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_rows_are_dealt_before_they_are_compared(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("a", None), ("a", None), (None, 1.0)], "k string, v float")
+    distinct = D.dedup(rows, parts=300)
+    plan = distinct._jdf.queryExecution().sparkPlan().toString()
+    assert distinct.count() == 3
+    assert "300" in plan
