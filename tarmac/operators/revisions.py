@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.key_filter import may_match
 
 def latest(revisions: DataFrame, key: Sequence[str], order: Sequence[str] = ("revised_at", "revision_id"),
            cols: Sequence[str] | None = None) -> DataFrame:
@@ -45,8 +46,10 @@ def changes(base: DataFrame, latest_rows: DataFrame, key: Sequence[str], cols: S
 
     Each ``base`` row whose key has a revision is compared with it.  Numbers also
     get the mean of new minus old value, but for the columns in ``no_mean``.
-    All columns are counted in one aggregate after one join.
+    All columns are counted in one aggregate after one join, which gets only the
+    rows of ``base`` that may have a revision.
     """
+    base = may_match(base, latest_rows, key, "_may_match").where("_may_match")
     old = base.select(*key, F.struct(*cols).alias("old"))
     pairs = old.join(latest_rows.select(*key, F.struct(*cols).alias("new")), list(key))
     aggs = [F.count(F.lit(1)).alias("compared")]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.flights import FLIGHT_COLUMNS, NATURAL_KEY
 from tarmac.operators import dedup as D
 from tarmac.operators import revisions as R
+from tarmac.operators.key_filter import may_match
 from tarmac.plans import revisions
 from tarmac.sources import revised_table
 
@@ -68,6 +69,15 @@ def test_unrevised_rows_of_large_files_are_not_joined(spark, small, scratch, mon
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_only_rows_that_may_have_a_revision_are_compared(spark):
+    rows = spark.range(20000).select(F.col("id").alias("k"), F.lit(1.0).alias("v"))
+    keys = spark.range(0, 40000, 100).select(F.col("id").alias("k"), F.lit(3.0).alias("v"))
+    marked = may_match(rows, keys, ["k"], "may")
+    assert marked.where("k % 100 = 0 AND NOT may").isEmpty() and marked.where("may").count() < 220
+    assert [tuple(r) for r in R.changes(rows, keys, ["k"], ["v"]).collect()] == [("v", 200, 0, 0, 200, 2.0)]
+    assert "bitmap_construct_agg" in R.changes(rows, keys, ["k"], ["v"])._jdf.queryExecution().toString()
+
+
 def test_rows_are_dealt_before_they_are_compared(spark):
     rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("a", None), ("a", None), (None, 1.0)], "k string, v float")
     distinct = D.dedup(rows, parts=300)
